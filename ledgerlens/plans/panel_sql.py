@@ -118,20 +118,20 @@ p1 AS (
     AND ((record_type = 'trust_spend' AND amount <= 5e7)
       OR (record_type = 'contract_notice' AND amount <= 2e9))
 ),
-p2 AS (
-  SELECT *,
-    row_number() OVER w_pair AS supplier_txn_seq,
-    lag(date) OVER w_pair AS _prev_date,
-    coalesce(sum(CASE WHEN record_type = 'trust_spend' THEN 1 ELSE 0 END) OVER (w_pair ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _spend_before,
-    row_number() OVER (ORDER BY entity_norm ASC NULLS LAST, supplier_norm ASC NULLS LAST,
+p1r AS (
+  SELECT *, row_number() OVER (ORDER BY entity_norm ASC NULLS LAST, supplier_norm ASC NULLS LAST,
         date ASC NULLS FIRST, transaction_id ASC NULLS FIRST, amount ASC NULLS FIRST, source ASC NULLS FIRST,
         entity ASC NULLS FIRST, supplier ASC NULLS FIRST, category ASC NULLS FIRST,
         sub_category ASC NULLS FIRST, record_type ASC NULLS FIRST) - 1 AS record_id
   FROM p1
-  WINDOW w_pair AS (PARTITION BY entity_norm, supplier_norm ORDER BY
-        date ASC NULLS FIRST, transaction_id ASC NULLS FIRST, amount ASC NULLS FIRST, source ASC NULLS FIRST,
-        entity ASC NULLS FIRST, supplier ASC NULLS FIRST, category ASC NULLS FIRST,
-        sub_category ASC NULLS FIRST, record_type ASC NULLS FIRST)
+),
+p2 AS (
+  SELECT *,
+    row_number() OVER w_pair AS supplier_txn_seq,
+    lag(date) OVER w_pair AS _prev_date,
+    coalesce(sum(CASE WHEN record_type = 'trust_spend' THEN 1 ELSE 0 END) OVER (w_pair ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _spend_before
+  FROM p1r
+  WINDOW w_pair AS (PARTITION BY entity_norm, supplier_norm ORDER BY record_id)
 ),
 panel AS (
   SELECT CAST(record_id AS BIGINT) AS record_id, source, entity, supplier, date, amount, category, sub_category,

@@ -81,3 +81,60 @@ class Study:
     def spend(self) -> DataFrame:
         """Spend rows of the panel (partition-pruned on ``record_type``)."""
         return self.panel().where(F.col("record_type") == "trust_spend")
+
+
+def store(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh output folder and read it back.
+
+    Reading back with the written schema keeps types and NULLs, and the
+    stored copy cuts the lineage for every later stage.
+    """
+    path = new_output_path(spark, name)
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _rules(self) -> DataFrame:
+    from ledgerlens.operators.rules import apply_audit_rules
+
+    return self.stage("rules", lambda: store(self.spark, apply_audit_rules(self.panel()), "rule_flags"))
+
+
+def _flagged_panel(self) -> DataFrame:
+    """Panel rows with their rule flags (one row per panel row)."""
+    return self.panel().join(self.rules(), "record_id", "inner")
+
+
+def _features(self) -> DataFrame:
+    from ledgerlens.operators.features import impute_features
+
+    return self.stage("features", lambda: store(self.spark, impute_features(self.panel(), self.cfg.features), "features"))
+
+
+def _train_features(self) -> DataFrame:
+    from ledgerlens.operators.features import baseline_rows
+
+    return baseline_rows(self.features(), self.panel())
+
+
+def _standardised(self) -> DataFrame:
+    from ledgerlens.operators.features import standardise_features
+
+    return self.stage(
+        "standardised",
+        lambda: store(
+            self.spark,
+            standardise_features(self.features(), self.train_features(), self.cfg.features),
+            "standardised",
+        ),
+    )
+
+
+Study.rules = _rules
+Study.flagged_panel = _flagged_panel
+Study.features = _features
+Study.train_features = _train_features
+Study.standardised = _standardised
