@@ -49,8 +49,8 @@ def sequence_within(
     * ``_pos``: 0-based position inside the group; ``_n``: group size;
     * ``_prev_<c>`` for each ``c`` in ``lag``: value of the previous row of the
       group, NULL on its first row;
-    * one column per ``count_before`` entry: how many earlier rows of the
-      group satisfy the boolean expression.
+    * one column per ``count_before`` entry: the sum, over earlier rows of
+      the group, of the expression cast to BIGINT (a boolean counts rows).
 
     ``order`` items are column names (ascending, NULLs first) or sort Columns.
     """
