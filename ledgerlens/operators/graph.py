@@ -112,3 +112,172 @@ def modularity(edges: DataFrame, communities: DataFrame, a: str = "supplier_a",
         ),
         F.count(F.lit(1)).alias("n_communities"),
     )
+
+
+def detect_communities(edges: DataFrame, a: str = "supplier_a", b: str = "supplier_b",
+                       max_rounds: int = 50) -> DataFrame:
+    """Greedy modularity communities by parallel agglomeration.
+
+    The state is the node-to-community map. Every round the contracted
+    graph is rebuilt from the edges (two joins and an aggregate) and each
+    community points at the neighbour with the largest positive gain
+    ``dQ = w_ab / m - d_a d_b / (2 m^2)`` (ties by hash). The pointers form
+    a forest whose only cycles are mutual pairs; each tree merges into its
+    root, found by pointer jumping over the small community table. The map
+    is checkpointed every round. Stops when no community gains or after
+    ``max_rounds``. Ids count from 0 by falling size (ties by the smallest
+    member). No edges gives an empty table.
+    """
+    from ledgerlens.session import checkpoint
+
+    e = checkpoint(edges.select(F.col(a).alias("u"), F.col(b).alias("v"), F.col("weight").cast("double").alias("w")))
+    spark = edges.sparkSession
+    m = e.agg(F.sum("w")).first()[0]
+    schema = "node string, community_id int, community_size long"
+    if not m:
+        return spark.createDataFrame([], schema)
+    members = checkpoint(
+        e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
+        .withColumn("c", F.col("node"))
+    )
+    for _ in range(max_rounds):
+        lab = e.join(members.select(F.col("node").alias("u"), F.col("c").alias("cu")), "u").join(
+            members.select(F.col("node").alias("v"), F.col("c").alias("cv")), "v"
+        )
+        deg = lab.select(F.col("cu").alias("c"), "w").union(lab.select(F.col("cv").alias("c"), "w")).groupBy("c").agg(
+            F.sum("w").alias("d")
+        )
+        cedges = lab.where(F.col("cu") != F.col("cv")).groupBy(
+            F.least("cu", "cv").alias("a"), F.greatest("cu", "cv").alias("b")
+        ).agg(F.sum("w").alias("w"))
+        g = cedges.join(deg.select(F.col("c").alias("a"), F.col("d").alias("da")), "a").join(
+            deg.select(F.col("c").alias("b"), F.col("d").alias("db")), "b"
+        ).withColumn("dq", F.col("w") / m - F.col("da") * F.col("db") / (2 * m * m)).where(F.col("dq") > 0)
+        both = g.select(F.col("a").alias("c"), F.col("b").alias("o"), "dq").union(
+            g.select(F.col("b").alias("c"), F.col("a").alias("o"), "dq")
+        )
+        best = both.groupBy("c").agg(F.max_by("o", F.struct(F.col("dq"), F.lit(0) - F.xxhash64("o"))).alias("o"))
+        back = best.select(F.col("o").alias("c"), F.col("c").alias("_back"))
+        ptr = checkpoint(
+            best.join(back, "c", "left").select(
+                "c",
+                F.when((F.col("_back") == F.col("o")) & (F.col("c") < F.col("o")), F.col("c"))
+                .otherwise(F.col("o")).alias("p"),
+            )
+        )
+        if ptr.isEmpty():
+            break
+        while True:
+            hop = ptr.join(ptr.select(F.col("c").alias("p"), F.col("p").alias("pp")), "p", "left").select(
+                "c", "p", F.coalesce("pp", "p").alias("pp")
+            )
+            hop = checkpoint(hop)
+            if hop.where(F.col("p") != F.col("pp")).isEmpty():
+                break
+            ptr = hop.select("c", F.col("pp").alias("p"))
+        members = checkpoint(
+            members.join(ptr.select("c", F.col("p").alias("_n")), "c", "left")
+            .select("node", F.coalesce(F.col("_n"), F.col("c")).alias("c"))
+        )
+    sizes = members.groupBy("c").agg(F.count(F.lit(1)).alias("community_size"), F.min("node").alias("_first"))
+    ids = sizes.select(
+        "c", "community_size",
+        (F.row_number().over(Window.orderBy(F.desc("community_size"), F.asc("_first"))) - 1).cast("int").alias("community_id"),
+    )
+    return members.join(ids, "c").select("node", "community_id", "community_size")
+
+
+def betweenness(edges: DataFrame, k: int = 1000, seed: int = 42,
+                u: str = "entity_norm", v: str = "supplier_norm") -> DataFrame:
+    """Approximate betweenness of the bipartite buyer-supplier graph (Brandes).
+
+    ``min(k, n)`` sources are chosen by a seeded hash. A breadth-first pass
+    per level joins the frontier to the adjacency (shortest-path counts
+    summed per (source, node)); a backward pass per level accumulates
+    dependencies. Every level is checkpointed; the state is sources x nodes.
+    Values are scaled by ``n / (k (n - 1) (n - 2))``.
+    """
+    from ledgerlens.functions.numeric import seeded_uniform
+    from ledgerlens.session import checkpoint
+
+    ends = edges.select(
+        F.concat(F.lit("entity:"), F.col(u)).alias("x"), F.concat(F.lit("supplier:"), F.col(v)).alias("y")
+    ).distinct()
+    adj = checkpoint(ends.union(ends.select(F.col("y").alias("x"), F.col("x").alias("y"))))
+    nodes = adj.select(F.col("x").alias("node")).distinct()
+    n = nodes.count()
+    spark = edges.sparkSession
+    schema = "node_type string, node string, betweenness double"
+    if n == 0:
+        return spark.createDataFrame([], schema)
+    kk = min(k, n)
+    sources = nodes.withColumn("_u", seeded_uniform(seed, "betweenness", "node")).orderBy("_u", "node").limit(kk)
+    frontier = checkpoint(sources.select(F.col("node").alias("s"), F.col("node").alias("x"), F.lit(1.0).alias("sigma")))
+    levels = [frontier]
+    visited = frontier.select("s", "x")
+    while True:
+        nxt = (
+            frontier.join(adj, "x")
+            .select("s", F.col("y").alias("x"), "sigma")
+            .join(visited, ["s", "x"], "left_anti")
+            .groupBy("s", "x").agg(F.sum("sigma").alias("sigma"))
+        )
+        nxt = checkpoint(nxt)
+        if nxt.isEmpty():
+            break
+        levels.append(nxt)
+        visited = checkpoint(visited.union(nxt.select("s", "x")))
+        frontier = nxt
+    delta = None
+    total = None
+    for depth in range(len(levels) - 1, 0, -1):
+        cur = levels[depth]
+        if delta is None:
+            dcur = cur.select("s", "x", "sigma", F.lit(0.0).alias("delta"))
+        else:
+            dcur = cur.join(delta, ["s", "x"], "left").select("s", "x", "sigma", F.coalesce("delta", F.lit(0.0)).alias("delta"))
+        prev = levels[depth - 1]
+        contrib = (
+            dcur.select("s", F.col("x").alias("w"), F.col("sigma").alias("sw"), "delta")
+            .join(adj.select(F.col("x").alias("w"), F.col("y").alias("x")), "w")
+            .join(prev, ["s", "x"])
+            .groupBy("s", "x").agg(F.sum(F.col("sigma") / F.col("sw") * (1 + F.col("delta"))).alias("delta"))
+        )
+        delta = checkpoint(contrib)
+        part = delta.where(F.col("s") != F.col("x")).groupBy("x").agg(F.sum("delta").alias("b"))
+        total = part if total is None else total.unionByName(part)
+    scale = (n / kk) / ((n - 1) * (n - 2)) if n > 2 else 0.0
+    if total is None:
+        scores = nodes.select(F.col("node").alias("x"), F.lit(0.0).alias("b"))
+    else:
+        scores = nodes.select(F.col("node").alias("x")).join(total.groupBy("x").agg(F.sum("b").alias("b")), "x", "left")
+    return scores.select(
+        F.split_part(F.col("x"), F.lit(":"), F.lit(1)).alias("node_type"),
+        F.expr("substring(x, instr(x, ':') + 1)").alias("node"),
+        (F.coalesce("b", F.lit(0.0)) * F.lit(scale)).alias("betweenness"),
+    )
+
+
+def member_anomaly_rates(scored: DataFrame, supplier_key: str = "supplier_norm") -> DataFrame:
+    """Mean anomaly flag per supplier over scored rows."""
+    return scored.where(F.col(supplier_key).isNotNull()).groupBy(F.col(supplier_key).alias("node")).agg(
+        F.avg(F.col("is_anomaly").cast("double")).alias("anomaly_rate")
+    )
+
+
+def community_anomaly_ranking(communities: DataFrame, rates: DataFrame, min_size: int = 3, k: int = 15) -> DataFrame:
+    """Communities of at least ``min_size`` matched suppliers ranked by mean member
+    anomaly rate (%, 3 dp); the top ``k``."""
+    from ledgerlens.functions.numeric import round_dp
+
+    matched = communities.join(rates, "node")
+    per = matched.groupBy("community_id").agg(
+        F.count(F.lit(1)).alias("n_matched_suppliers"),
+        (F.avg("anomaly_rate") * 100).alias("_rate"),
+    ).where(F.col("n_matched_suppliers") >= min_size)
+    order = [F.desc("_rate"), F.asc("community_id")]
+    top = per.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+        "community_id", "n_matched_suppliers", round_dp("_rate", 3).alias("mean_anomaly_rate_pct"),
+    )
