@@ -157,11 +157,13 @@ def detect_communities(edges: DataFrame, a: str = "supplier_a", b: str = "suppli
             g.select(F.col("b").alias("c"), F.col("a").alias("o"), "dq")
         )
         best = both.groupBy("c").agg(F.max_by("o", F.struct(F.col("dq"), F.lit(0) - F.xxhash64("o"))).alias("o"))
-        back = best.select(F.col("o").alias("c"), F.col("c").alias("_back"))
+        # A mutual pair (c -> o and o -> c) is the only possible cycle: its
+        # smaller id becomes the root of the merged tree.
+        rev = best.select(F.col("o").alias("c"), F.col("c").alias("o"), F.lit(True).alias("_mutual"))
         ptr = checkpoint(
-            best.join(back, "c", "left").select(
+            best.join(rev, ["c", "o"], "left").select(
                 "c",
-                F.when((F.col("_back") == F.col("o")) & (F.col("c") < F.col("o")), F.col("c"))
+                F.when(F.col("_mutual").isNotNull() & (F.col("c") < F.col("o")), F.col("c"))
                 .otherwise(F.col("o")).alias("p"),
             )
         )
