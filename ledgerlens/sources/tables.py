@@ -16,3 +16,19 @@ RAW_TABLES = (
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``tables_dir``."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` for a file stream source.
+
+    A file stream reads a folder or a glob, not a single file. The first
+    letter of the name is written as a one-letter character class, which
+    makes the path a glob matching exactly this table, stored as one
+    Parquet file or as a folder of part files.
+    """
+    return f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
