@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.plans.load_jobs import LOAD_SPEND_SQL
+from ledgerlens.plans.panel_sql import with_panel
 from ledgerlens.session import new_output_path
 from ledgerlens.sources.tables import stream_path, table_path
 from ledgerlens.streaming import spend_stream
@@ -28,3 +30,14 @@ def run_stream_monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, stream_path(tables_dir, "spend_raw"), stream_path(tables_dir, "spend_short_raw"),
         f"{root}/state", f"{root}/checkpoint",
     )
+
+
+# The streams' results once every file is read: the spend loader's rows, and
+# the per (source, month) grouping of the panel's spend rows.
+STREAM_SPEND_INGEST_SQL = LOAD_SPEND_SQL
+STREAM_MONTHLY_SPEND_SQL = with_panel(
+    """
+SELECT source, year_month, count(*) AS n_transactions, sum(amount) AS total_spend,
+  count_if(is_new_supplier) AS n_new_supplier_txns
+FROM spend GROUP BY source, year_month"""
+)
