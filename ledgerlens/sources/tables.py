@@ -14,8 +14,19 @@ RAW_TABLES = (
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    A table stored as few large row groups is read by as few tasks, while
+    the parsing that follows (dates, amounts, names) is CPU-heavy. Such an
+    input is spread over the session's default parallelism first; a table
+    that already has that many splits, as any large table has, is left as
+    it is.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def table_path(tables_dir: str, name: str) -> str:
