@@ -63,3 +63,16 @@ def test_monthly_totals_after_late_files_equal_batch(spark, odd):
         F.count_if("is_new_supplier").alias("n_new_supplier_txns"),
     )
     assert_same_rows(got, want.toPandas(), abs_tol=1e-4)
+
+
+def test_scoring_stream_in_one_batch_equals_batch_scores(spark, odd):
+    from ledgerlens.plans import forest_jobs, stream_jobs
+
+    streamed = stream_jobs.run_stream_score_payments(spark, odd)
+    batch = forest_jobs.run_isolation_forest_scores(spark, odd)
+    a = sorted(round(r[0], 9) for r in streamed.select("anomaly_score").collect())
+    b = sorted(round(r[0], 9) for r in batch.select("anomaly_score").collect())
+    assert a == b
+    flags_stream = streamed.where("is_anomaly").count()
+    flags_batch = batch.where("is_anomaly").count()
+    assert flags_stream == flags_batch
