@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions import trees as kernels
+from ledgerlens.session import spread
 
 NODE_SCHEMA = T.StructType(
     [
@@ -158,7 +159,7 @@ def score_rows(df: DataFrame, model: IsolationForestModel, out: str = "_raw_scor
             pdf[out] = model.raw_score(X) if len(pdf) else np.zeros(0)
             yield pdf
 
-    return df.mapInPandas(apply, schema)
+    return spread(df).mapInPandas(apply, schema)
 
 
 def shap_rows(df: DataFrame, model: IsolationForestModel, keep: Sequence[str] = ("record_id",)) -> DataFrame:

@@ -81,3 +81,15 @@ def join_lookup(
 def scalar_row(df: DataFrame) -> DataFrame:
     """Mark a one-row frame (a global aggregate) for broadcast; it is bounded by construction."""
     return F.broadcast(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy step at least one partition per core.
+
+    Small stored stages are read back packed into few partitions; a model
+    evaluated in Python tasks over them would leave cores idle. Inputs that
+    already have the default parallelism, as every large input has, are
+    returned unchanged (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -22,11 +22,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     that already has that many splits, as any large table has, is left as
     it is.
     """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+    from ledgerlens.session import spread
+
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
 
 
 def table_path(tables_dir: str, name: str) -> str:
