@@ -74,3 +74,22 @@ def test_injected_set_shape(spark, sf01):
     assert pdf["synthetic_anomaly"].sum() == round(n * 0.02)
     assert set(pdf.loc[pdf["synthetic_anomaly"], "injection_type"]) <= set(evaluation.INJECTION_TYPES)
     assert (pdf.loc[~pdf["synthetic_anomaly"], "injection_type"] == "none").all()
+
+
+@pytest.mark.parametrize("method", ["kernel", "autoencoder"])
+def test_learned_detectors_rank_planted_outliers_first(spark, method):
+    rng = np.random.default_rng(11)
+    normal = rng.normal(size=(1500, 7))
+    # made-up outliers: far from every training row in several features
+    outliers = rng.normal(size=(10, 7)) + np.array([8, -8, 8, 0, 0, 8, -8])
+    rows = [(i, *map(float, x)) for i, x in enumerate(np.vstack([normal, outliers]))]
+    cols = [f"f{j}" for j in range(7)]
+    df = spark.createDataFrame(rows, "record_id long, " + ", ".join(f"{c} double" for c in cols))
+    train = df.where(F.col("record_id") < 1500)
+    if method == "kernel":
+        scored = learned.kernel_boundary_scores(df, train, cols, nu=0.02, max_train=1500, n_landmarks=200)
+    else:
+        scored = learned.autoencoder_scores(df, train, cols, max_train=1500, max_epochs=200)
+    pdf = scored.toPandas().set_index("record_id")["anomaly_score"]
+    cut = np.percentile(pdf.loc[pdf.index < 1500], 98)
+    assert (pdf.loc[pdf.index >= 1500] > cut).all()
