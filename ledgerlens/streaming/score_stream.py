@@ -32,6 +32,7 @@ from ledgerlens.operators.panel import (
     normalise_names,
 )
 from ledgerlens.schema import SPEND
+from ledgerlens.session import join_lookup
 
 SCORED_COLUMNS = (
     "source", "entity", "supplier", "supplier_norm", "date", "amount", "category", "period",
@@ -95,10 +96,10 @@ class PaymentScorer:
             ),
             "is_new_supplier": ((n_prior + F.col("_pos") == 0) & (F.col("date") > burn_in)).cast("double"),
         })
-        stats = self.frozen.category_stats
-        feats = feats.join(
-            F.broadcast(stats.withColumnsRenamed({"source": "_s", "category": "_c"})),
-            feats["source"].eqNullSafe(F.col("_s")) & feats["category"].eqNullSafe(F.col("_c")), "left",
+        # One row per (source, category); broadcast only after counting it.
+        stats = self.frozen.category_stats.withColumnsRenamed({"source": "_s", "category": "_c"})
+        feats = join_lookup(
+            feats, stats, feats["source"].eqNullSafe(F.col("_s")) & feats["category"].eqNullSafe(F.col("_c")), "left"
         ).withColumn(
             "amount_zscore_category",
             F.coalesce((F.col("log_amount") - F.col("_mean")) / (F.col("_sd") + F.lit(1e-9)), F.lit(0.0)),
