@@ -6,7 +6,6 @@ its subsample (at most a few hundred rows).
 
 from __future__ import annotations
 
-import math
 
 import numpy as np
 

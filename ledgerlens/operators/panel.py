@@ -17,7 +17,6 @@ from ledgerlens.config import DEFAULT, StudyConfig
 from ledgerlens.functions.text import normalise_entity, normalise_supplier
 from ledgerlens.operators.ordering import sequence_within
 from ledgerlens.schema import NOTICE, PANEL_COLUMNS, SPEND
-from ledgerlens.session import join_lookup
 
 PAIR = ("entity_norm", "supplier_norm")
 # Order of rows inside a pair: date, then the publisher id, amount and the

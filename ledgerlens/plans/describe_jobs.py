@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.config import DEFAULT
 from ledgerlens.operators import concentration, describe, panel as panel_ops
 from ledgerlens.operators import timeseries
 from ledgerlens.plans.panel_sql import BUILD_PANEL_SQL, with_panel

@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.config import FEATURES
 from ledgerlens.functions.numeric import seeded_uniform

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import round_dp
 from ledgerlens.functions.probability import rint_dp
 from ledgerlens.operators import graph, risk, stats
 from ledgerlens.plans.forest_jobs import forest_scores

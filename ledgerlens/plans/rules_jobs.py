@@ -6,13 +6,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import categories, rules
 from ledgerlens.operators.describe import flag_rates
 from ledgerlens.plans.panel_sql import with_panel
 from ledgerlens.plans.study import Study, store
-from ledgerlens.schema import PANEL_COLUMNS, PANEL_SCHEMA, RULE_FLAG_COLUMNS
+from ledgerlens.schema import PANEL_COLUMNS, RULE_FLAG_COLUMNS
 
 
 def run_flag_direct_award_covid(spark: SparkSession, tables_dir: str) -> DataFrame:
