@@ -239,3 +239,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept"),
     )
+
+
+def deduplicate(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near-duplicates, the first in storage order.
+
+    Rows are told apart by their place, so repeated ids and null ids are handled
+    too. ``docs`` must give its rows in the same order when it is read again, as
+    stored tables do. Rows without words all stay.
+    """
+    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    rows = placed.select(F.col("_row").alias("doc_id"), "text")
+    gone = checkpoint(near_duplicates(rows, shingle_words, percent).where("not kept").select(F.col("doc_id").alias("_row")))
+    few = gone.count() <= BROADCAST_IDS
+    return placed.join(F.broadcast(gone) if few else gone, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
