@@ -4,8 +4,10 @@ A document is its set of distinct word shingles. Every set gets 128 minima;
 runs of four form the keys of 32 bands, and only the low two bits of each
 minimum are kept, packed into four integers. Equal sets are folded into one
 representative first. Then, in each band's bucket, every set is compared with
-the bucket's most central one, and what that leaves unconnected is compared
-across components. A pair goes on to the exact check on full sets only if the
+the bucket's most central one; where that leaves several components, a few members
+of each are compared with those of the others. Buckets of the 32 bands hold
+different parts of a group, so a component is met through many of its members,
+while a group of n sets costs about n comparisons and not their square. A pair goes on to the exact check on full sets only if the
 matching low bits, corrected for chance matches, allow the wanted similarity.
 """
 
@@ -27,6 +29,8 @@ HASHES = BANDS * ROWS
 PACKED = HASHES * LOW_BITS // 64
 # Standard errors by which an estimate may fall short before a pair is dropped.
 SLACK = 4.0
+# Members that stand for a component in each bucket that it shares with others.
+SPOKESMEN = 4
 # Document ids (8 bytes each) up to which a counted id list is broadcast.
 BROADCAST_IDS = 500_000
 
@@ -193,7 +197,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         F.max_by(F.struct("rep", "low"), F.struct("weight", -F.col("rep"))).alias("hub")
     )
     least = _least_estimate(percent)
-    spokes = (
+    spokes = checkpoint(
         shared.join(middle, "band")
         .select(F.col("hub.rep").alias("a"), F.col("rep").alias("b"), F.col("hub.low").alias("la"), F.col("low").alias("lb"))
         .where((F.col("a") != F.col("b")) & (_estimate("la", "lb") >= least))
@@ -203,16 +207,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = checkpoint(_linked(spokes, docs, shingle_words, percent))
     groups = connected_components(links, "a", "b")
 
-    # What the hubs left apart: pairs of one bucket that lie in different components.
-    placed = checkpoint(
-        shared.join(groups, shared.rep == groups.node, "left").select(
-            "band", "rep", "low", F.coalesce("component", "rep").alias("part")
-        )
-    )
-    open_bands = placed.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
-    rest = placed.join(open_bands.select("band"), "band", "left_semi")
-    x = rest.select("band", F.col("rep").alias("a"), F.col("low").alias("la"), F.col("part").alias("pa"))
-    y = rest.select("band", F.col("rep").alias("b"), F.col("low").alias("lb"), F.col("part").alias("pb"))
+    # What the hubs left apart: some members of each component in a bucket meet those of the others.
+    placed = shared.join(groups, shared.rep == groups.node, "left").withColumn("part", F.coalesce("component", "rep"))
+    drawn = [F.min_by(F.struct("rep", "low"), F.struct(F.xxhash64("rep", "band", F.lit(k)), "rep")) for k in range(SPOKESMEN)]
+    members = checkpoint(placed.groupBy("band", "part").agg(F.array_distinct(F.array(*drawn)).alias("members")))
+    several = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    rest = members.join(several, "band", "left_semi").select("band", "part", F.inline("members"))
+    x = rest.select("band", F.col("part").alias("pa"), F.col("rep").alias("a"), F.col("low").alias("la"))
+    y = rest.select("band", F.col("part").alias("pb"), F.col("rep").alias("b"), F.col("low").alias("lb"))
     across = (
         x.join(y, (x.band == y.band) & (x.a < y.b) & (x.pa != y.pb) & (_estimate("la", "lb") >= least))
         .select("a", "b")
