@@ -145,7 +145,7 @@ def row_sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return running[rows[1:]] - running[rows[:-1]]
 
 
-def slices(batch: pa.RecordBatch, text: str | int, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str | int, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut an Arrow batch into runs of whole rows of about ``most`` bytes of text."""
     _, offsets = text_buffer(batch.column(text))
     at = 0
