@@ -114,19 +114,18 @@ def modularity(edges: DataFrame, communities: DataFrame, a: str = "supplier_a",
     )
 
 
-def detect_communities(edges: DataFrame, a: str = "supplier_a", b: str = "supplier_b",
-                       max_rounds: int = 50) -> DataFrame:
+def detect_communities(edges: DataFrame, a: str = "supplier_a", b: str = "supplier_b") -> DataFrame:
     """Greedy modularity communities by parallel agglomeration.
 
     The state is the node-to-community map. Every round the contracted
-    graph is rebuilt from the edges (two joins and an aggregate) and each
-    community points at the neighbour with the largest positive gain
-    ``dQ = w_ab / m - d_a d_b / (2 m^2)`` (ties by hash). The pointers form
-    a forest whose only cycles are mutual pairs; each tree merges into its
-    root, found by pointer jumping over the small community table. The map
-    is checkpointed every round. Stops when no community gains or after
-    ``max_rounds``. Ids count from 0 by falling size (ties by the smallest
-    member). No edges gives an empty table.
+    graph is rebuilt from the edges and each community names the neighbour
+    with the largest positive gain ``dQ = w_ab / m - d_a d_b / (2 m^2)`` (ties
+    by hash). Where two name each other they merge. Others that name the
+    same community join it in order of gain, as long as each still gains
+    against all that come before it, so modularity rises in every round. The map is
+    checkpointed every round; the work ends when no merge gains. Ids count
+    from 0 by falling size (ties by the smallest member). No edges gives an
+    empty table.
     """
     from ledgerlens.session import checkpoint
 
@@ -140,7 +139,7 @@ def detect_communities(edges: DataFrame, a: str = "supplier_a", b: str = "suppli
         e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
         .withColumn("c", F.col("node"))
     )
-    for _ in range(max_rounds):
+    while True:
         lab = e.join(members.select(F.col("node").alias("u"), F.col("c").alias("cu")), "u").join(
             members.select(F.col("node").alias("v"), F.col("c").alias("cv")), "v"
         )
@@ -156,30 +155,28 @@ def detect_communities(edges: DataFrame, a: str = "supplier_a", b: str = "suppli
         both = g.select(F.col("a").alias("c"), F.col("b").alias("o"), "dq").union(
             g.select(F.col("b").alias("c"), F.col("a").alias("o"), "dq")
         )
-        best = both.groupBy("c").agg(F.max_by("o", F.struct(F.col("dq"), F.lit(0) - F.xxhash64("o"))).alias("o"))
-        # A mutual pair (c -> o and o -> c) is the only possible cycle: its
-        # smaller id becomes the root of the merged tree.
-        rev = best.select(F.col("o").alias("c"), F.col("c").alias("o"), F.lit(True).alias("_mutual"))
-        ptr = checkpoint(
-            best.join(rev, ["c", "o"], "left").select(
-                "c",
-                F.when(F.col("_mutual").isNotNull() & (F.col("c") < F.col("o")), F.col("c"))
-                .otherwise(F.col("o")).alias("p"),
-            )
+        best = both.groupBy("c").agg(
+            F.max(F.struct("dq", (F.lit(0) - F.xxhash64("o")).alias("h"), "o")).alias("best")
+        ).select("c", "best.o", "best.dq")
+        best = checkpoint(best)
+        # Mutual pairs: the smaller id takes in the other one, and whoever else named it.
+        named = best.select(F.col("o").alias("c"), F.col("c").alias("o"))
+        roots = best.join(named, ["c", "o"], "left_semi").where(F.col("c") < F.col("o"))
+        partner = roots.select(F.col("o").alias("c"), F.col("c").alias("root"), F.lit(0).alias("later"))
+        others = best.join(roots.select(F.col("c").alias("o"), F.col("o").alias("partner")), "o").where(
+            F.col("c") != F.col("partner")
+        ).select("c", F.col("o").alias("root"), F.lit(1).alias("later"))
+        joining = partner.union(others).join(best.select("c", "dq"), "c").join(deg, "c")
+        before = Window.partitionBy("root").orderBy("later", F.desc("dq"), "c").rowsBetween(Window.unboundedPreceding, -1)
+        joins = checkpoint(
+            joining.withColumn("_ahead", F.coalesce(F.sum("d").over(before), F.lit(0.0)))
+            .where(F.col("dq") - F.col("d") * F.col("_ahead") / (2 * m * m) > 0)
+            .select("c", "root")
         )
-        if ptr.isEmpty():
+        if joins.isEmpty():
             break
-        while True:
-            hop = ptr.join(ptr.select(F.col("c").alias("p"), F.col("p").alias("pp")), "p", "left").select(
-                "c", "p", F.coalesce("pp", "p").alias("pp")
-            )
-            hop = checkpoint(hop)
-            if hop.where(F.col("p") != F.col("pp")).isEmpty():
-                break
-            ptr = hop.select("c", F.col("pp").alias("p"))
         members = checkpoint(
-            members.join(ptr.select("c", F.col("p").alias("_n")), "c", "left")
-            .select("node", F.coalesce(F.col("_n"), F.col("c")).alias("c"))
+            members.join(joins, "c", "left").select("node", F.coalesce("root", "c").alias("c"))
         )
     sizes = members.groupBy("c").agg(F.count(F.lit(1)).alias("community_size"), F.min("node").alias("_first"))
     ids = sizes.select(

@@ -149,26 +149,34 @@ def exact_quantiles(
 
     The quantile ``q`` of ``n`` sorted non-null values is
     ``v[lo] + (q(n-1) - lo) * (v[hi] - v[lo])`` with ``lo``/``hi`` the floor
-    and ceiling of ``q(n-1)``, as NumPy's default. Groups are ranked with
-    :func:`sequence_within`, so no group is buffered in one task. Returns one
-    row per group with a column per entry of ``quantiles`` and ``n``.
+    and ceiling of ``q(n-1)``, as NumPy's default. Equal values are counted
+    first and only distinct values are ranked with :func:`sequence_within`, so
+    neither a large group nor a value that most rows share meets in one task.
+    Returns one row per group with a column per entry of ``quantiles`` and ``n``.
     """
     by = list(by)
     base = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    ranked = sequence_within(base, by, [F.col("_v").asc()])
-    pos = {
-        name: F.col("_n").cast("double") - F.lit(1.0)
-        for name in quantiles
-    }
+    counts = base.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    seq = sequence_within(counts, by, [F.col("_v").asc()], count_before={"_before": F.col("_c")})
+    totals = counts.groupBy(*by).agg(F.sum("_c").alias("_total"))
+    totals = totals.select(*[F.col(b).alias(f"_t_{b}") for b in by], "_total")
+    same = F.lit(True)
+    for b in by:
+        same = same & F.col(b).eqNullSafe(F.col(f"_t_{b}"))
+    ranked = seq.join(totals, same) if by else seq.crossJoin(F.broadcast(totals))
+    last = F.col("_total").cast("double") - F.lit(1.0)
     needed = F.lit(False)
-    aggs = [F.first("_n").alias("n")]
+    aggs = [F.first("_total").alias("n")]
     for name, q in quantiles.items():
-        p = pos[name] * F.lit(float(q))
+        p = last * F.lit(float(q))
         lo, hi = F.floor(p), F.ceil(p)
-        needed = needed | (F.col("_pos") == lo) | (F.col("_pos") == hi)
+        holds = {
+            end: (F.col("_before") <= at) & (at < F.col("_before") + F.col("_c")) for end, at in (("lo", lo), ("hi", hi))
+        }
+        needed = needed | holds["lo"] | holds["hi"]
         aggs += [
-            F.max(F.when(F.col("_pos") == lo, F.col("_v"))).alias(f"_lo_{name}"),
-            F.max(F.when(F.col("_pos") == hi, F.col("_v"))).alias(f"_hi_{name}"),
+            F.max(F.when(holds["lo"], F.col("_v"))).alias(f"_lo_{name}"),
+            F.max(F.when(holds["hi"], F.col("_v"))).alias(f"_hi_{name}"),
             F.first(p - lo).alias(f"_fr_{name}"),
         ]
     picked = ranked.where(needed).groupBy(*by).agg(*aggs)

@@ -152,27 +152,26 @@ def average_ranks(df: DataFrame, value: str, by: Sequence[str] = (), out: str =
 
 
 def _exact_mwu_sf(u: float, n1: int, n2: int) -> float:
-    """P(U >= u) under H0 for small samples without ties (count paths)."""
-    from functools import lru_cache
+    """P(U >= u) without ties, from the number of rank arrangements for each U.
 
-    @lru_cache(maxsize=None)
-    def count(m, n, k):
-        if k < 0:
-            return 0
-        if m == 0 or n == 0:
-            return 1 if k == 0 else 0
-        return count(m - 1, n, k - n) + count(m, n - 1, k)
-
-    total = math.comb(n1 + n2, n1)
-    k0 = int(math.ceil(u))
-    return sum(count(n1, n2, k) for k in range(k0, n1 * n2 + 1)) / total
+    The counts are the coefficients of ``prod((1 - q^(n+i)) / (1 - q^i))`` for
+    ``i`` up to the smaller group, built up factor by factor.
+    """
+    small, large = sorted((n1, n2))
+    ways = [1] + [0] * (n1 * n2)
+    for i in range(1, small + 1):
+        for k in range(n1 * n2, large + i - 1, -1):
+            ways[k] -= ways[k - large - i]
+        for k in range(i, n1 * n2 + 1):
+            ways[k] += ways[k - i]
+    return sum(ways[math.ceil(u):]) / math.comb(n1 + n2, small)
 
 
 def mann_whitney_row(n1: int, n2: int, rank_sum_1: float, tie_term: float) -> dict:
     """U of sample 1, two-sided p and effect size from aggregated rank sums.
 
     Normal approximation with tie and continuity corrections; exact when
-    both samples have at most 8 rows and there are no ties.
+    one of the samples has at most 8 rows and there are no ties.
     """
     if n1 == 0 or n2 == 0:
         return {"u_statistic": None, "p_value": None, "effect_size": None}
@@ -180,7 +179,7 @@ def mann_whitney_row(n1: int, n2: int, rank_sum_1: float, tie_term: float) -> di
     u2 = n1 * n2 - u1
     big = max(u1, u2)
     n = n1 + n2
-    if n1 <= 8 and n2 <= 8 and tie_term == 0:
+    if min(n1, n2) <= 8 and tie_term == 0:
         p = min(1.0, 2.0 * _exact_mwu_sf(big, n1, n2))
     else:
         mu = n1 * n2 / 2.0

@@ -5,15 +5,25 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from frames import assert_same_rows, duck_result
+from frames import duck_result
 from ledgerlens.operators import evaluation, learned, neighbours
+from ledgerlens.plans import describe_jobs as dj
 from ledgerlens.plans import detector_jobs as xj
+from ledgerlens.plans import model_jobs as mj
 
 
 def test_lof_matches_brute_force_sql(spark, odd):
-    assert_same_rows(
-        xj.run_local_outlier_factor_scores(spark, odd), duck_result(odd, xj.LOCAL_OUTLIER_FACTOR_SCORES_SQL)
-    )
+    """Scores agree, except where two rows are equally near as 35th neighbour and either may count."""
+    got = xj.run_local_outlier_factor_scores(spark, odd).toPandas().set_index("record_id")["anomaly_score"].sort_index()
+    want = duck_result(odd, xj.LOCAL_OUTLIER_FACTOR_SCORES_SQL).set_index("record_id")["anomaly_score"].sort_index()
+    assert got.index.equals(want.index)
+    apart = got.index[~np.isclose(got, want, rtol=1e-9, atol=1e-6)]
+    features = mj.run_impute_features(spark, odd).toPandas().set_index("record_id")[list(xj.FEATURES)].astype(float)
+    baseline = dj.run_build_panel(spark, odd).where("period = 'pre_covid'").select("record_id").toPandas()["record_id"]
+    train = features.loc[features.index.intersection(baseline)].to_numpy()
+    for row in apart:
+        near = np.sort(np.sqrt(((train - features.loc[row].to_numpy()) ** 2).sum(1)))
+        assert np.isclose(near[34], near[35], rtol=1e-12), row
 
 
 def test_nearest_neighbours_over_several_chunks_equals_brute_force(spark):
@@ -89,7 +99,7 @@ def test_learned_detectors_rank_planted_outliers_first(spark, method):
     if method == "kernel":
         scored = learned.kernel_boundary_scores(df, train, cols, nu=0.02, max_train=1500, n_landmarks=200)
     else:
-        scored = learned.autoencoder_scores(df, train, cols, max_train=1500, max_epochs=200)
+        scored = learned.autoencoder_scores(df, train, cols, max_epochs=200)
     pdf = scored.toPandas().set_index("record_id")["anomaly_score"]
     cut = np.percentile(pdf.loc[pdf.index < 1500], 98)
     assert (pdf.loc[pdf.index >= 1500] > cut).all()

@@ -93,3 +93,15 @@ def test_two_cliques_form_two_communities(spark):
 def test_no_edges_gives_no_communities(spark):
     edges = spark.createDataFrame([], "supplier_a string, supplier_b string, weight long")
     assert graph.detect_communities(edges).count() == 0
+
+
+def test_a_hub_does_not_swallow_tied_pairs(spark):
+    """101 strongly tied pairs, one of which is linked to all others, stay apart."""
+    tied = [(f"a{k:03d}", f"b{k:03d}", 10) for k in range(101)]
+    spokes = [("a000", f"a{k:03d}", 1) for k in range(1, 101)]
+    edges = spark.createDataFrame(tied + spokes, "supplier_a string, supplier_b string, weight long")
+    found = graph.detect_communities(edges)
+    pairs = spark.createDataFrame(
+        [(n, k) for k in range(101) for n in (f"a{k:03d}", f"b{k:03d}")], "node string, community_id int"
+    )
+    assert graph.modularity(edges, found).first().modularity >= graph.modularity(edges, pairs).first().modularity
