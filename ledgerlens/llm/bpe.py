@@ -24,10 +24,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.wordhash import release_memory
+
 # Characters of text normalised and split at a time.
 CHUNK_CHARS = 1 << 16
 # Words whose tokens a task remembers before it starts over.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 150_000
 
 _NONE = 1 << 29
 # The white space that these tokenizer files split on.
@@ -239,6 +241,7 @@ def _map_rows(docs: DataFrame, tokenizer_file: str, column: str, kind: str, conv
                 made = pa.array([convert(encoder, x.as_py()) for x in part.column(place)], arrow).cast(narrow)
                 arrays = [made if k == place else part.column(k) for k in range(part.num_columns)]
                 yield pa.RecordBatch.from_arrays(arrays, names=part.schema.names)
+            release_memory()
 
     return docs.mapInArrow(run, schema)
 

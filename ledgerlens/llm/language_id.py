@@ -28,7 +28,7 @@ LEAST_SHARE = 0.25
 UNKNOWN = "und"
 
 _SEEDS = random_odd(PROBES, 31)
-_COMPACT = 1 << 21
+_COMPACT = 1 << 20
 
 
 @cache

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words whose counts a task remembers before it starts over.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 150_000
 
 
 class PieceCounter(dict):

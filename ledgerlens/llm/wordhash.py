@@ -7,6 +7,7 @@ whole batch, so no Python string is made and the cost per byte is constant.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -145,6 +146,14 @@ def row_sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return running[rows[1:]] - running[rows[:-1]]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers stay alive between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, text: str | int, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut an Arrow batch into runs of whole rows of about ``most`` bytes of text."""
     _, offsets = text_buffer(batch.column(text))
@@ -154,3 +163,4 @@ def slices(batch: pa.RecordBatch, text: str | int, most: int = 1 << 20) -> Itera
         to = min(max(to, at + 1), batch.num_rows)
         yield batch.slice(at, to - at)
         at = to
+    release_memory()
