@@ -224,26 +224,32 @@ def _encoder(text: str) -> Encoder:
     return _encoders[key]
 
 
-def _map_rows(docs: DataFrame, tokenizer_file: str, column: str, kind: str, convert) -> DataFrame:
-    """Replace ``column`` by ``convert(encoder, value)`` in Arrow batches, other columns kept."""
+def _map_rows(docs: DataFrame, tokenizer_file: str, column: str, made: dict[str, str], convert) -> DataFrame:
+    """Replace ``column`` by the columns ``made`` (name to type) that ``convert(encoder, value)`` returns."""
     with open(tokenizer_file, encoding="utf-8") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
-    schema = docs.select([F.lit(None).cast(kind).alias(c) if c == column else c for c in docs.columns]).schema
-    place = docs.columns.index(column)
-    arrow = pa.large_binary() if kind == "binary" else pa.large_string()
-    narrow = pa.binary() if kind == "binary" else pa.string()
+    others = [F.col(f"`{c}`") for c in docs.columns if c != column and c not in made]
+    rows = docs.select(*others, F.col(column).alias("_value"))
+    schema = docs.select(*others, *[F.lit(None).cast(kind).alias(name) for name, kind in made.items()]).schema
+    kinds = [pa.binary() if kind == "binary" else pa.string() for kind in made.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                made = pa.array([convert(encoder, x.as_py()) for x in part.column(place)], arrow).cast(narrow)
-                arrays = [made if k == place else part.column(k) for k in range(part.num_columns)]
-                yield pa.RecordBatch.from_arrays(arrays, names=part.schema.names)
+                values = [convert(encoder, x.as_py()) for x in part.column(part.num_columns - 1)]
+                arrays = [pa.array(column, kind) for column, kind in zip(zip(*values), kinds)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *arrays], names=schema.names)
             release_memory()
 
-    return docs.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
+
+
+def _read(encoder: Encoder, packed: bytes) -> str:
+    decoder = TextDecoder(encoder)
+    pieces = [decoder.feed(packed[at : at + CHUNK_CHARS]) for at in range(0, len(packed), CHUNK_CHARS)]
+    return "".join([*pieces, decoder.feed(b"", last=True)])
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -253,27 +259,24 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
     special tokens. A null or empty text gives no tokens. Other columns stay as
     they are; the file is read where the job is started and sent to the tasks.
     """
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, ids)]
-    rows = docs.select(*others, F.col(text).alias(ids))
-    return _map_rows(rows, tokenizer_file, ids, "binary", lambda e, x: b"".join(e.encode(x or "")))
+    return _map_rows(docs, tokenizer_file, text, {ids: "binary"}, lambda e, x: (b"".join(e.encode(x or "")),))
 
 
 def spell(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Replace packed ``ids`` by the tokens' spellings, as a tokenizer without decoder rules prints them."""
-    others = [F.col(f"`{c}`") for c in encoded.columns if c not in (text, ids)]
-    rows = encoded.select(*others, F.col(ids).alias(text))
-    return _map_rows(rows, tokenizer_file, text, "string", lambda e, x: e.spell(x or b""))
+    return _map_rows(encoded, tokenizer_file, ids, {text: "string"}, lambda e, x: (e.spell(x or b""),))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Replace packed ``ids`` by readable text: words separated by spaces, as normalised before encoding."""
-    others = [F.col(f"`{c}`") for c in encoded.columns if c not in (text, ids)]
-    rows = encoded.select(*others, F.col(ids).alias(text))
+    return _map_rows(encoded, tokenizer_file, ids, {text: "string"}, lambda e, x: (_read(e, x or b""),))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``encode`` and ``decode`` in one pass: replace ``text`` by ``ids`` and the text that they stand for."""
 
-    def read(encoder: Encoder, packed: bytes | None) -> str:
-        decoder = TextDecoder(encoder)
-        packed = packed or b""
-        pieces = [decoder.feed(packed[at : at + CHUNK_CHARS]) for at in range(0, len(packed), CHUNK_CHARS)]
-        return "".join([*pieces, decoder.feed(b"", last=True)])
+    def both(encoder: Encoder, value: str | None) -> tuple[bytes, str]:
+        packed = b"".join(encoder.encode(value or ""))
+        return packed, _read(encoder, packed)
 
-    return _map_rows(rows, tokenizer_file, text, "string", read)
+    return _map_rows(docs, tokenizer_file, text, {ids: "binary", decoded: "string"}, both)

@@ -23,6 +23,8 @@ from ledgerlens.session import new_output_path
 # Labelled texts that the model is fitted on at most, drawn by a hash of the id.
 FIT_ROWS = 20_000
 VOTERS = 512
+# Standard errors by which a voter must be more common in toxic texts; chance words stay below.
+LEAST_EVIDENCE = 4.0
 # How often a given label is taken to be right.
 LABEL_TRUST = 0.98
 # Bytes of a word's start that make a pattern voter.
@@ -159,14 +161,15 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
     rate1, rate0 = F.col("toxic") / bad, F.col("clean") / clean
     both = (F.col("toxic") + F.col("clean") + 1) / (bad + clean + 2)
+    evidence = (rate1 - rate0) / F.sqrt(both * (1 - both) * (1 / bad + 1 / clean))
     chosen = (
         fit.mapInArrow(_candidates, "voter long, toxic long, clean long, texts long")
         .groupBy("voter")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_xor("texts").alias("texts"))
-        .where("toxic >= 2")
+        .where((F.col("toxic") >= 2) & (evidence >= LEAST_EVIDENCE))
         .groupBy("toxic", "clean", "texts")  # one of several spellings that occur in the same texts
         .agg(F.min("voter").alias("voter"))
-        .orderBy(((rate1 - rate0) / F.sqrt(both * (1 - both))).desc(), "voter")
+        .orderBy(evidence.desc(), "voter")
         .limit(VOTERS)
         .toPandas()
     )
