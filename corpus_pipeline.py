@@ -43,10 +43,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    file = tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), file)
-    counted = encoded.withColumn("n_tokens", (F.length("ids") / 4).cast("long")).withColumn("decoded", F.col("ids"))
-    return bpe.decode(counted, file, ids="decoded", text="decoded")
+    rows = docs.select("doc_id", "lang", "source", "text")
+    encoded = bpe.encode_and_decode(rows, tokenizer_file(WORD_TOKENIZER))
+    return encoded.withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
 
 
 STAGES = [
