@@ -93,9 +93,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(_votes(column, self.voters) @ self.weights + self.bias)))
 
 
-def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
+def label_posteriors(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Posterior probability of the toxic class under the generative label model.
 
+    Each row is a pattern of votes with its label, found in ``counts`` texts.
+
     The given labels are one more voter, trusted to ``LABEL_TRUST``. Every other
     voter's evidence is divided by how many voters speak up along with it inside
     a class, so that ten spellings of one word don't count as ten witnesses.
@@ -106,7 +108,7 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) ->
     for _ in range(rounds):
         rates = []
         repeats = np.ones(votes.shape[1])
-        for p in (posterior, 1 - posterior):
+        for p in (posterior * counts, (1 - posterior) * counts):
             rate = (p @ votes + 0.05) / (p.sum() + 0.1 + 1e-9)
             apart = (votes - rate) * np.sqrt(p)[:, None]
             spread = np.sqrt((apart**2).sum(0)) + 0.1
@@ -124,7 +126,7 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) ->
     return posterior
 
 
-def _logistic(votes: np.ndarray, target: np.ndarray, penalty: float = 0.2, rounds: int = 30) -> np.ndarray:
+def _logistic(votes: np.ndarray, target: np.ndarray, counts: np.ndarray, penalty: float = 0.2, rounds: int = 30) -> np.ndarray:
     """Weights and bias of an L2-regularised logistic regression on soft labels, by Newton steps."""
     x = np.column_stack([votes.astype(float), np.ones(len(votes))])
     w = np.zeros(x.shape[1])
@@ -132,8 +134,8 @@ def _logistic(votes: np.ndarray, target: np.ndarray, penalty: float = 0.2, round
     ridge[-1] = 1e-3
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - target) + ridge * w
-        bend = (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge)
+        slope = x.T @ (counts * (p - target)) + ridge * w
+        bend = (x * (counts * p * (1 - p))[:, None]).T @ x + np.diag(ridge)
         step = np.linalg.solve(bend, slope)
         w -= step
         if np.abs(step).max() < 1e-6:
@@ -183,12 +185,15 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                     [pa.array([v.tobytes() for v in packed], pa.binary()), batch.column("toxic")], names=["votes", "toxic"]
                 )
 
-    table = fit.mapInArrow(cast, "votes binary, toxic int").toPandas()
+    # Most clean texts have the same few patterns of votes, so the driver gets a small table.
+    patterns = fit.mapInArrow(cast, "votes binary, toxic int").groupBy("votes", "toxic").agg(F.count("*").alias("n"))
+    table = patterns.orderBy("votes", "toxic").toPandas()
+    counts = table["n"].to_numpy().astype(float)
     votes = np.unpackbits(
         np.frombuffer(b"".join(table["votes"]), np.uint8).reshape(len(table), -1), axis=1, count=len(voters)
     ) if len(voters) else np.zeros((len(table), 0), np.uint8)
-    posterior = label_posteriors(votes, table["toxic"].to_numpy().astype(float))
-    fitted = _logistic(votes, posterior)
+    posterior = label_posteriors(votes, table["toxic"].to_numpy().astype(float), counts)
+    fitted = _logistic(votes, posterior, counts)
     return ToxicityModel(voters, fitted[:-1], float(fitted[-1]))
 
 
