@@ -75,6 +75,11 @@ def keyword_filter(
     return df.where(keep)
 
 
+def is_header_row(supplier: Column) -> Column:
+    """Whether a row repeats the file's header, told by its stripped supplier cell."""
+    return F.lower(supplier).rlike(r"^(supplier$|expense)")
+
+
 def drop_incomplete_rows(df: DataFrame, header_rows: bool) -> DataFrame:
     """Drop rows lacking date, amount or supplier, and optionally repeated
     header rows (supplier ``supplier`` or starting ``expense``, any case)."""
@@ -85,7 +90,7 @@ def drop_incomplete_rows(df: DataFrame, header_rows: bool) -> DataFrame:
         & (F.col("supplier") != "")
     )
     if header_rows:
-        out = out.where(~F.lower(F.col("supplier")).rlike(r"^(supplier$|expense)"))
+        out = out.where(~is_header_row(F.col("supplier")))
     return out
 
 

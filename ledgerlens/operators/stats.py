@@ -6,15 +6,17 @@ few numbers are turned into p-values, on the aggregated row.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.numeric import round_dp
 from ledgerlens.functions.probability import log_hypergeom_sf, normal_sf, rint_dp, student_t_two_sided
 from ledgerlens.operators.ordering import exact_quantiles, sequence_within
 
@@ -100,7 +102,8 @@ def bootstrap_rate_ci(df: DataFrame, value: str, by: str, n_boot: int = 2000, se
         F.count(F.lit(1)).alias("n"), F.sum(F.col(value).cast("long")).alias("k")
     )
     schema = T.StructType(
-        [df.schema[by], T.StructField("n", T.LongType()), T.StructField("point", T.DoubleType()),
+        [df.schema[by], T.StructField("n", T.LongType()), T.StructField("n_flagged", T.LongType()),
+         T.StructField("point", T.DoubleType()),
          T.StructField("ci_low", T.DoubleType()), T.StructField("ci_high", T.DoubleType())]
     )
 
@@ -113,13 +116,33 @@ def bootstrap_rate_ci(df: DataFrame, value: str, by: str, n_boot: int = 2000, se
             p = k / n
             means = rng.binomial(n, p, size=n_boot) / n * scale
             lo, hi = np.percentile(means, [2.5, 97.5])
-            out.append({by: r[by], "n": n, "point": rint_dp(p * scale, dp),
+            out.append({by: r[by], "n": n, "n_flagged": k, "point": rint_dp(p * scale, dp),
                         "ci_low": rint_dp(float(lo), dp), "ci_high": rint_dp(float(hi), dp)})
         return pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
     return counts.groupBy(by).applyInPandas(draw, schema)
 
 
+def rate_ordering(flags: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """Flag rates per period of each variant, and whether all variants of a check rank the periods alike.
+
+    ``flags`` has ``check_name``, ``variant``, ``period`` and ``flag``. Equal rates
+    are ties; a period without rows has no rate, which makes its check unstable.
+    """
+    here = {p: F.col("period") == p for p in periods}
+    counts = flags.groupBy("check_name", "variant").agg(
+        *[F.count_if(c).alias(f"n_{p}") for p, c in here.items()],
+        *[F.count_if(c & F.col("flag")).alias(f"_k_{p}") for p, c in here.items()],
+    )
+    rates = [round_dp(F.try_divide(F.col(f"_k_{p}") * 100.0, F.col(f"n_{p}")), 3).alias(f"rate_{p}_pct") for p in periods]
+    rated = counts.select("check_name", "variant", *[f"n_{p}" for p in periods], *rates)
+    signs = [F.signum(F.col(f"rate_{a}_pct") - F.col(f"rate_{b}_pct")) for a, b in itertools.combinations(periods, 2)]
+    rated = rated.withColumn("_order", F.concat(*[x.cast("int").cast("string") for x in signs]))
+    check = Window.partitionBy("check_name")  # a check has a handful of variants
+    stable = (F.min("_order").over(check) == F.max("_order").over(check)) & (F.count_if(F.col("_order").isNull()).over(check) == 0)
+    return rated.withColumn("order_stable", F.coalesce(stable, F.lit(False))).drop("_order")
+
+
 def hash_text(s: str) -> int:
     """A stable 32-bit hash of a text key (Python's own hash is salted per process)."""
     h = 2166136261

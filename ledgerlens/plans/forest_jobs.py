@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import FEATURES, PERIODS
@@ -187,6 +187,31 @@ def run_period_shift_sensitivity(spark: SparkSession, tables_dir: str) -> DataFr
     ).drop("_b")
 
 
+def run_rate_ordering_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the periods keep their order by anomaly rate under other flag cuts and covid bounds."""
+    s = Study.of(spark, tables_dir)
+    scored = forest_scores(s).join(s.spend().select("record_id", "date"), "record_id")
+    cuts = {p: percentile_cut(scored, p) for p in s.cfg.sensitivity_percentiles}
+    k = s.cfg.shift_months
+    shifts = {"baseline": 0, f"shifted_earlier_{k}m": -k, f"shifted_later_{k}m": k}
+
+    def labelled(check: str, variant: str, period: Column, percentile: float) -> Column:
+        flag = F.coalesce(F.col("anomaly_score") >= F.lit(cuts[percentile]).cast("double"), F.lit(False))
+        return F.struct(F.lit(check).alias("check_name"), F.lit(variant).alias("variant"), period.alias("period"), flag.alias("flag"))
+
+    labels = [labelled("threshold", f"{p:g}", F.col("period"), p) for p in cuts]
+    for variant, months in shifts.items():
+        period = open_period_label(calendar_date(), _shift(s.cfg.covid_start, months), _shift(s.cfg.covid_end, months))
+        labels.append(labelled("period_shift", variant, period, s.cfg.flag_percentile))
+    return stats.rate_ordering(scored.select(F.inline(F.array(*labels))), PERIODS)
+
+
+def run_bootstrap_anomaly_rate_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bootstrap interval of the share of flagged spend rows per period."""
+    s = Study.of(spark, tables_dir)
+    return stats.bootstrap_rate_ci(forest_scores(s), "is_anomaly", "period", s.cfg.n_bootstrap, s.cfg.seed)
+
+
 def run_feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit without ``is_new_supplier``; compare flags (Jaccard) and scores (Spearman)."""
     s = Study.of(spark, tables_dir)
