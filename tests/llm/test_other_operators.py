@@ -5,7 +5,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import components, neighbours, preferences, url_filters
+from ledgerlens.llm import neighbours, preferences, url_filters
+from ledgerlens.operators import components
 
 
 def test_nearest_matches_brute_force(spark):
