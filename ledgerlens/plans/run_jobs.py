@@ -102,7 +102,7 @@ def rebuild_raw(previous: dict, files: DataFrame, lines: DataFrame, seen_ids: Da
     out = {}
     for name, df in fresh.items():
         kept = previous[name].join(selected, "file_id", "left_semi")
-        out[name] = kept.unionByName(df.join(new_ids, "file_id", "left_semi"))
+        out[name] = kept.unionByName(df.join(new_ids, "file_id", "left_semi"), allowMissingColumns=True)
     return out
 
 

@@ -381,7 +381,7 @@ def consolidate_positional_files(
     return out.withColumn("date", _drop_zero_time(F.col("date")))
 
 
-# Columns of the tender-portal relations that the notice loader reads.
+# Columns of the tender-portal relations that the notice loader reads; the result always has them.
 NOTICE_COLUMNS = (
     "id", "date", "buyer_name", "tender_id", "tender_title", "tender_description",
     "tender_value_amount", "tender_procurementMethod", "tender_mainProcurementCategory",
@@ -397,31 +397,41 @@ def consolidate_notice_files(
 ) -> DataFrame:
     """Raw notice rows of the selected tender-portal relations of all years.
 
-    A relation file's header is its first line holding a ``tender_id`` cell
-    (title lines may come before it). Columns are matched by header name, so
-    files whose columns move or go missing between years line up, and a
-    column a file lacks is NULL: the by-name union of all files, done as one
-    pass over the lines with a small per-file position table. The health
-    filter is left to the notice loader, which applies it to every row.
+    A relation file's header is its first line holding a ``tender_id`` cell,
+    wherever it stands (title lines may come before it), else its first line.
+    Columns are matched by header name, so files whose columns move or go
+    missing between years line up, and a column a file lacks is NULL: the
+    by-name union of all files, done as one pass over the lines with a small
+    per-file position table. ``columns`` come first and always exist; every
+    other named column of any file follows, in order of name. The health filter
+    is left to the notice loader, which applies it to every row.
     """
     chosen = select_source_files(files).where(
         (F.col("kind") == "notice") & (F.col("folder") == folder) & F.col("file_name").isin(*relations)
     )
     sel_lines = lines.join(chosen.select("file_id"), "file_id", "left_semi")
-    head = _head_cells(sel_lines)
-    header_line = head.where(F.col("cell") == "tender_id").groupBy("file_id").agg(
-        F.min("line_no").alias("header_row")
+    likely = sel_lines.where(F.col("text").contains("tender_id")).join(line_separators(sel_lines), "file_id")
+    titled = likely.where(F.array_contains(split_cells(F.col("text"), F.col("sep")), "tender_id"))
+    first = sel_lines.groupBy("file_id").agg(F.min("line_no").alias("_top"))
+    header_line = first.join(titled.groupBy("file_id").agg(F.min("line_no").alias("_titled")), "file_id", "left").select(
+        "file_id", F.coalesce("_titled", "_top").alias("header_row")
     )
-    named = head.join(header_line, "file_id").where(F.col("line_no") == F.col("header_row"))
+    header_text = sel_lines.join(header_line, "file_id").where(F.col("line_no") == F.col("header_row"))
+    named = header_text.join(line_separators(sel_lines), "file_id").select(
+        "file_id", F.posexplode(split_cells(F.col("text"), F.col("sep"))).alias("pos", "cell")
+    )
+    taken = [*columns, "_source_file", "file_id", "line_no", ""]
+    others = named.where(~F.col("cell").isin(taken)).select("cell").distinct().orderBy("cell")
+    columns = [*columns, *(r.cell for r in others.collect())]  # names of columns, not rows
     positions = named.groupBy("file_id").pivot("cell", list(columns)).agg(F.min("pos"))
     start = header_line.select("file_id", (F.col("header_row") + 1).alias("_first"))
     body = _data_cells(chosen, sel_lines, start).join(
-        positions.select("file_id", *[F.col(c).alias(f"_p_{c}") for c in columns]), "file_id"
+        positions.select("file_id", *[F.col(f"`{c}`").alias(f"_p{i}") for i, c in enumerate(columns)]), "file_id"
     )
     amount = "tender_value_amount"
     out = body.select(
         F.col("file_path").alias("_source_file"),
-        *[_cell(f"_p_{c}").alias(c) for c in columns],
+        *[_cell(f"_p{i}").alias(c) for i, c in enumerate(columns)],
         "file_id", "line_no",
     )
     if amount in columns:

@@ -81,3 +81,22 @@ def test_header_less_short_files_map_by_position(spark, sf01):
         cells += [""] * (8 - len(cells))
         assert (cells[5] or None) == r.supplier
         assert (cells[6] or None) == r.amount
+
+
+def test_notice_files_keep_every_column_and_late_headers(spark):
+    names = {1: "main.csv", 2: "awards.csv", 3: "awards.csv"}
+    files = [(k, f"tender_portal/202{k}/{n}", "tender_portal", n) for k, n in names.items()]
+    # Made-up notice files: seven title lines before a header, a column of its own, and no tender_id at all.
+    texts = {
+        1: [*["title"] * 7, "tender_id,buyer_name", "T1,NHS"],
+        2: ["description,tender_id", '"beds, new",T2'],
+        3: ["buyer_name,award.value", "Trust,5"],
+    }
+    lines = [(k, i, t) for k, ts in texts.items() for i, t in enumerate(ts)]
+    got = archive.consolidate_notice_files(
+        spark.createDataFrame(files, "file_id long, file_path string, folder string, file_name string"),
+        spark.createDataFrame(lines, "file_id long, line_no int, text string"),
+    )
+    assert set(archive.NOTICE_COLUMNS) < set(got.columns)
+    rows = got.select("file_id", "tender_id", "buyer_name", "description", "`award.value`").orderBy("file_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "T1", "NHS", None, None), (2, "T2", None, "beds, new", None), (3, None, "Trust", None, "5")]
