@@ -60,6 +60,22 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:8]}"
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back.
+
+    What was shuffled for it is freed once it is written, not whenever the driver
+    next collects its garbage.
+    """
+    spark, free = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(free, "false")
+    spark.conf.set(free, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(free, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def join_lookup(
     big: DataFrame,
     small: DataFrame,

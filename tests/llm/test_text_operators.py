@@ -155,6 +155,31 @@ def test_language_model_counts_and_beats_its_base(spark, sf01):
     assert sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+@pytest.mark.parametrize("sent", [1 << 20, 40, 0])
+def test_every_bigram_counts_however_few_are_sent(spark, monkeypatch, sent):
+    monkeypatch.setattr(language_model, "MOST_SENT", sent)
+    random.seed(6)
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(words[(a + k) % 60] for k in range(random.randint(0, 9))) for a in random.choices(range(60), k=300)]
+    df = spark.createDataFrame(list(enumerate([*texts, None, "w1 w9 new w2"])), TEXTS)
+    model = language_model.learn(df.where("doc_id < 300"), held=F.col("doc_id") % 5 == 1)
+    single, double = collections.Counter(), collections.Counter()
+    for text in texts:
+        tokens = [None, *text.split(), None]
+        single.update(tokens[1:])
+        double.update(zip(tokens, tokens[1:]))
+    total = sum(single.values())
+    for r in language_model.score(df, model, "doc_id").collect():
+        tokens = [None, *([*texts, "", "w1 w9 new w2"][r.doc_id]).split(), None]
+        want = 0
+        for a, b in zip(tokens, tokens[1:]):
+            w = model.weights[min(single[a].bit_length(), len(model.weights)) - 1] if single[a] else 0
+            rest = model.unigram * single[b] / total + (1 - model.unigram) / (len(single) + 1)
+            want += np.log10(w * double[a, b] / max(single[a], 1) + (1 - w) * rest)
+        assert r.score == pytest.approx(want)
+    assert model.weights.max() > 0.5 and len(model.pairs) <= sent
+
+
 def test_toxicity_learns_from_labels(spark):
     random.seed(4)
     calm, rude = [f"calm{k}" for k in range(200)], ["grumble", "grumbling", "snarl"]
