@@ -5,9 +5,9 @@ runs of four form the keys of 32 bands, and only the low two bits of each
 minimum are kept, packed into four integers. Equal sets are folded into one
 representative first. Then, in each band's bucket, every set is compared with
 the bucket's most central one; where that leaves several components, a few members
-of each are compared with those of the others. Buckets of the 32 bands hold
-different parts of a group, so a component is met through many of its members,
-while a group of n sets costs about n comparisons and not their square. A pair goes on to the exact check on full sets only if the
+of each are compared with those of the others, which joins most of what belongs
+together. At last all members of a bucket that still lie in different components are
+compared, so no link is missed. A pair goes on to the exact check on full sets only if the
 matching low bits, corrected for chance matches, allow the wanted similarity.
 """
 
@@ -29,10 +29,12 @@ HASHES = BANDS * ROWS
 PACKED = HASHES * LOW_BITS // 64
 # Standard errors by which an estimate may fall short before a pair is dropped.
 SLACK = 4.0
-# Members that stand for a component in each bucket that it shares with others.
+# Members that stand for a component in each bucket at first, before all of them are compared.
 SPOKESMEN = 4
 # Document ids (8 bytes each) up to which a counted id list is broadcast.
 BROADCAST_IDS = 500_000
+# Shingles (8 bytes each) up to which the counted full sets are broadcast.
+BROADCAST_SHINGLES = 2_000_000
 
 _PLACES = random_odd(64, 21)
 _MINIMA = random_odd(HASHES, 22)
@@ -144,13 +146,14 @@ def _least_estimate(percent: int) -> float:
 
 def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Keep the pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = checkpoint(pairs)
     ids = checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     few = ids.count() <= BROADCAST_IDS
     wanted = docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
     path = new_output_path(docs.sparkSession, "shingle-sets")
     wanted.select("doc_id", "text").mapInArrow(_full_sets(size), "id long, shingles array<long>").write.parquet(path)
     sets = docs.sparkSession.read.parquet(path)
+    if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
+        sets = F.broadcast(sets)
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
@@ -207,21 +210,29 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     links = checkpoint(_linked(spokes, docs, shingle_words, percent))
     groups = connected_components(links, "a", "b")
 
-    # What the hubs left apart: some members of each component in a bucket meet those of the others.
-    placed = shared.join(groups, shared.rep == groups.node, "left").withColumn("part", F.coalesce("component", "rep"))
-    drawn = [F.min_by(F.struct("rep", "low"), F.struct(F.xxhash64("rep", "band", F.lit(k)), "rep")) for k in range(SPOKESMEN)]
-    members = checkpoint(placed.groupBy("band", "part").agg(F.array_distinct(F.array(*drawn)).alias("members")))
-    several = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    rest = members.join(several, "band", "left_semi").select("band", "part", F.inline("members"))
-    x = rest.select("band", F.col("part").alias("pa"), F.col("rep").alias("a"), F.col("low").alias("la"))
-    y = rest.select("band", F.col("part").alias("pb"), F.col("rep").alias("b"), F.col("low").alias("lb"))
-    across = (
-        x.join(y, (x.band == y.band) & (x.a < y.b) & (x.pa != y.pb) & (_estimate("la", "lb") >= least))
-        .select("a", "b")
-        .distinct()
-        .join(spokes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    )
-    links = links.union(_linked(across, docs, shingle_words, percent))
+    # What the hubs left apart: first some members of each component in a bucket meet those of the others, then all.
+    tested = spokes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    for everyone in (False, True):
+        placed = shared.join(groups, shared.rep == groups.node, "left").select("band", "rep", "low", F.coalesce("component", "rep").alias("part"))
+        if not everyone:
+            drawn = [F.min_by(F.struct("rep", "low"), F.struct(F.xxhash64("rep", "band", F.lit(k)), "rep")) for k in range(SPOKESMEN)]
+            members = placed.groupBy("band", "part").agg(F.array_distinct(F.array(*drawn)).alias("members"))
+            placed = members.select("band", "part", F.inline("members"))
+        placed = checkpoint(placed)
+        several = placed.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
+        rest = placed.join(several, "band", "left_semi")
+        x = rest.select("band", F.col("part").alias("pa"), F.col("rep").alias("a"), F.col("low").alias("la"))
+        y = rest.select("band", F.col("part").alias("pb"), F.col("rep").alias("b"), F.col("low").alias("lb"))
+        across = checkpoint(
+            x.join(y, (x.band == y.band) & (x.a < y.b) & (x.pa != y.pb) & (_estimate("la", "lb") >= least))
+            .select("a", "b")
+            .distinct()
+            .join(tested, ["a", "b"], "left_anti")
+        )
+        tested = tested.union(across)
+        links = checkpoint(links.union(_linked(across, docs, shingle_words, percent)))
+        if not everyone:
+            groups = connected_components(links, "a", "b")
 
     # An id on several rows ties their sets together.
     reps = sets.select("set_a", "set_b", "rep")

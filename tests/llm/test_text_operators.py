@@ -1,6 +1,7 @@
 """Operators on texts, against brute force, the tokenizers library and held-out rows."""
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -55,6 +56,19 @@ def test_near_duplicates_match_brute_force(spark):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), root(r.doc_id), root(r.doc_id) == r.doc_id)
 
 
+def test_a_group_is_joined_through_any_of_its_members(spark):
+    def changed(words, *places):
+        return [f"{w}x{next(fresh)}" if k in places else w for k, w in enumerate(words)]
+
+    fresh = itertools.count()
+    base = [f"w{k}" for k in range(100)]
+    family = [changed(base, 10 + 5 * (k % 8)) for k in range(300)]
+    # Each has 85 % in common with one member and at most 78 % with any other text.
+    outer = [changed(member, 60, 80) for member in family[::10]]
+    df = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(family + outer)], TEXTS)
+    assert {r.component_id for r in near_duplicates.near_duplicates(df, shingle_words=4).collect()} == {0}
+
+
 def test_deduplicate_keeps_one_row_of_each_group(spark):
     same = "one two three four five six seven"
     rows = [(1, same, "a"), (1, same, "a"), (None, same, "b"), (2, None, "c"), (3, "", "d"), (4, "other words", "e")]
