@@ -2,6 +2,6 @@
 
 Each module is one operator over DataFrames: neighbour search, language
 identification, tokenising, benchmark decontamination, language-model scores,
-toxicity, token counts, near-duplicate removal, preference formatting and URL
-filters. ``jobs`` applies them to a folder of tables.
+toxicity, token counts, near-duplicate removal, preference formatting, URL filters,
+hard negatives, repeated passages and spelling variants. ``jobs`` applies them to a folder of tables.
 """

@@ -14,6 +14,7 @@ from ledgerlens.llm import (
     language_model,
     near_duplicates,
     neighbours,
+    repeated_passages,
     token_counts,
     toxicity,
     url_filters,
@@ -110,3 +111,9 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = table(spark, tables_dir, "pages")
     rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
     return url_filters.judge_urls(pages, url_filters.page_links(pages), rules)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages of 400 bytes that occur again are taken out."""
+    cut = repeated_passages.remove_repeats(table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
