@@ -14,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +26,12 @@ GROUPS, COARSE = 26, 3
 # Words of a subtree, and words that visit it, that one task compares at a time.
 MOST_WORDS = 100_000
 # Words below a node from which on the search goes to each of them directly.
-LEAF_WORDS = 4
+LEAF_WORDS = 8
+# Pairs compared letter by letter in one go, and letters of a word that are compared that way.
+PAIRS_AT_ONCE, WIDE = 1 << 15, 32
 
-_PLACED = "visits boolean, subtree long, word string, n long"
+HELD, AT_HOME, ABROAD = 0, 1, 2
+_PLACED = "visits int, subtree long, word string, n long"
 
 
 def letter_counts(words: list[str]) -> np.ndarray:
@@ -50,70 +52,113 @@ def one_edit_apart(a: str, b: str) -> bool:
     return len(a) + 1 == len(b) and a[same:] == b[same + 1 :]
 
 
+class _Letters:
+    """The letters of words as two tables of ``WIDE`` columns, aligned at their starts and at their ends."""
+
+    def __init__(self, words: list[str]):
+        self.words = words
+        self.lengths = np.fromiter(map(len, words), np.int64, len(words))
+        self.starts = self._table(w[:WIDE] for w in words)
+        self.ends = self._table(w[: -WIDE - 1 : -1] for w in words)
+
+    def _table(self, parts: Iterator[str]) -> np.ndarray:
+        return np.frombuffer("".join(p.ljust(WIDE, "\0") for p in parts).encode("utf-32-le"), np.uint32).reshape(-1, WIDE)
+
+
+def _verified(a: _Letters, b: _Letters, i: np.ndarray, j: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The pairs of words ``a[i]`` and ``b[j]`` that are one edit apart."""
+    longer, shorter = np.maximum(a.lengths[i], b.lengths[j]), np.minimum(a.lengths[i], b.lengths[j])
+    alike = np.zeros(len(i), np.int64)
+    for left, right in ((a.starts, b.starts), (a.ends, b.ends)):
+        differs = left[i] != right[j]
+        alike += np.where(differs.any(axis=1), differs.argmax(axis=1), WIDE)
+    near = (longer - shorter <= 1) & (alike >= longer - 1) & (alike < 2 * WIDE)
+    for k in np.flatnonzero(near | (longer > WIDE)).tolist():
+        if longer[k] <= WIDE or one_edit_apart(a.words[i[k]], b.words[j[k]]):
+            yield int(i[k]), int(j[k])
+
+
 def near_pairs(visitors: list[str], words: list[str]) -> Iterator[tuple[int, int]]:
     """Places of all pairs (visitor, word) that are one edit apart."""
     asked, held = letter_counts(visitors), letter_counts(words)
     telling = np.argsort(-held.std(axis=0), kind="stable")  # levels that part the words best come first
-    asked, held = asked[:, telling], held[:, telling]
+    asked, held = (np.minimum(x[:, telling], 127).astype(np.int8) for x in (asked, held))
     order = np.lexsort(held.T[::-1])
     held = held[order]  # sorted by counts, the words below a node are neighbours
-    everyone = np.ones(len(visitors), np.int64)
+    letters = _Letters(visitors), _Letters(words)
+    by_level = np.ascontiguousarray(asked.T)
+    everyone = np.ones(len(visitors), np.int8)
     nodes = [(0, 0, len(words), np.arange(len(visitors)), everyone, everyone)]
+    reached, waiting = [], 0
     while nodes:
         level, start, stop, who, surplus, deficit = nodes.pop()
         if stop - start <= LEAF_WORDS or level == GROUPS:
-            for at in range(start, stop):
-                more = held[at, level:] - asked[who, level:]
-                fits = (np.maximum(more, 0).sum(axis=1) <= surplus) & (np.maximum(-more, 0).sum(axis=1) <= deficit)
-                for visitor in who[fits].tolist():
-                    if one_edit_apart(visitors[visitor], words[order[at]]):
-                        yield visitor, int(order[at])
-            continue
-        counts = held[start:stop, level]
-        cuts = start + np.append(np.flatnonzero(np.diff(counts, prepend=-1)), len(counts))
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            more = held[a, level] - asked[who, level]
-            surplus_left, deficit_left = surplus - np.maximum(more, 0), deficit - np.maximum(-more, 0)
-            fits = (surplus_left >= 0) & (deficit_left >= 0)
-            if fits.any():
-                nodes.append((level + 1, a, b, who[fits], surplus_left[fits], deficit_left[fits]))
+            for at in range(start, stop, LEAF_WORDS):
+                below = slice(at, min(at + LEAF_WORDS, stop))
+                more = held[below, None, level:] - asked[who, level:]
+                fits = (np.maximum(more, 0).sum(axis=2) <= surplus) & (np.maximum(-more, 0).sum(axis=2) <= deficit)
+                word, visitor = np.nonzero(fits)
+                reached.append((who[visitor], order[at + word]))
+                waiting += len(word)
+        else:
+            counts = held[start:stop, level]
+            cuts = start + np.append(np.flatnonzero(np.diff(counts, prepend=-1)), len(counts))
+            counts = by_level[level, who]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                more = held[a, level] - counts
+                fits = np.flatnonzero((more <= surplus) & (-more <= deficit))
+                if len(fits):
+                    more = more[fits]
+                    nodes.append((level + 1, a, b, who[fits], surplus[fits] - (more > 0), deficit[fits] - (more < 0)))
+        if reached and (waiting >= PAIRS_AT_ONCE or not nodes):
+            yield from _verified(*letters, *map(np.concatenate, zip(*reached)))
+            reached, waiting = [], 0
 
 
 def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word in its own subtree, and as a visitor of all subtrees within its budget."""
+    """Each word in its own subtree, as a visitor there, and as a visitor of other subtrees within its budget.
+
+    Of two subtrees that could visit each other, one does.
+    """
     unit = np.eye(COARSE, dtype=np.int64)
-    steps = [0 * unit[0], *unit, *-unit, *(unit[i] - unit[j] for i in range(COARSE) for j in range(COARSE) if i != j)]
+    abroad = [*unit, *(unit[i] - unit[j] for i in range(COARSE) for j in range(i))]
     for batch in batches:
         words = batch.column("word")
         counts = letter_counts(words.to_pylist())
         coarse = np.stack([counts[:, k::COARSE].sum(axis=1) for k in range(COARSE)], axis=1)
-        for visits, step in [(False, steps[0]), *((True, step) for step in steps)]:
+        for visits, step in [(HELD, 0), (AT_HOME, 0), *((ABROAD, step) for step in abroad)]:
             goal = coarse + step
             there = (goal >= 0).all(axis=1)
             subtree = goal[there] @ (1 << 21 * np.arange(COARSE, dtype=np.int64))
             chosen = pa.array(there)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(subtree), visits)), pa.array(subtree), words.filter(chosen), batch.column("n").filter(chosen)],
+                [pa.array(np.full(len(subtree), visits, np.int32)), pa.array(subtree), words.filter(chosen), batch.column("n").filter(chosen)],
                 names=["visits", "subtree", "word", "n"],
             )
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    visits = table.column("visits")
-    left, right = table.filter(visits), table.filter(pc.invert(visits))
+    """Near words of the visitors of a subtree; those from other subtrees are told of there only, so both ways."""
+    visits = table["visits"].to_numpy()
+    left, right = (table.filter(pa.array(side)) for side in (visits != HELD, visits == HELD))
     pairs = np.array(list(near_pairs(left["word"].to_pylist(), right["word"].to_pylist())), np.int64).reshape(-1, 2)
-    return pa.table({"word": left["word"].take(pairs[:, 0]), "near": right["word"].take(pairs[:, 1]), "near_n": right["n"].take(pairs[:, 1])})
+    abroad = pairs[left["visits"].to_numpy()[pairs[:, 0]] == ABROAD]
+    found = []
+    for a, b, (i, j) in ((left, right, pairs.T), (right, left, abroad[:, ::-1].T)):
+        found.append(pa.table({"word": a["word"].take(i), "near": b["word"].take(j), "near_n": b["n"].take(j)}))
+    return pa.concat_tables(found)
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of words one edit apart, in both directions: ``word``, ``near`` and its count ``near_n``."""
     placed = store(words.mapInArrow(_place, _PLACED), new_output_path(words.sparkSession, "placed-words"))
-    size = lambda visits: F.ceil(F.count_if(F.col("visits") == visits) / MOST_WORDS)
-    sizes = placed.groupBy("subtree").agg(size(True).alias("down"), size(False).alias("across")).where("across > 0")
+    visits = F.col("visits") != HELD
+    size = lambda which: F.ceil(F.count_if(which) / MOST_WORDS)
+    sizes = placed.groupBy("subtree").agg(size(visits).alias("down"), size(~visits).alias("across")).where("across > 0")
     piece = lambda n: F.pmod(F.xxhash64("word"), F.col(n))
     every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
-    rows = F.when(F.col("visits"), F.array(piece("down"))).otherwise(every("down"))
-    cols = F.when(F.col("visits"), every("across")).otherwise(F.array(piece("across")))
+    rows = F.when(visits, F.array(piece("down"))).otherwise(every("down"))
+    cols = F.when(visits, every("across")).otherwise(F.array(piece("across")))
     cells = join_lookup(placed, sizes, "subtree", "inner").withColumn("i", F.explode(rows)).withColumn("j", F.explode(cols))
     met = cells.select("subtree", "i", "j", "visits", "word", "n").groupBy("subtree", "i", "j")
     return met.applyInArrow(_meet, "word string, near string, near_n long")
