@@ -2,7 +2,7 @@
 
 Nodes are keyed by (node_type, node), so a buyer and a supplier with the same
 name stay two nodes. Iterative algorithms (betweenness, communities) advance
-by joins and aggregates per round, checkpointing the state every round.
+by joins and aggregates per round, and store the state every round.
 """
 
 from __future__ import annotations
@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ordering import exact_quantile_value
+from ledgerlens.functions.numeric import round_dp, seeded_uniform
+from ledgerlens.operators.ordering import exact_quantile_value, sequence_within
 from ledgerlens.schema import SPEND
+from ledgerlens.session import store_new
+
+# Searches that share a row per node in betweenness.
+SEARCHES = 32
 
 
 def buyer_supplier_edges(panel: DataFrame, min_txns: int = 2) -> DataFrame:
@@ -123,22 +128,20 @@ def detect_communities(edges: DataFrame, a: str = "supplier_a", b: str = "suppli
     by hash). Where two name each other they merge. Others that name the
     same community join it in order of gain, as long as each still gains
     against all that come before it, so modularity rises in every round. The map is
-    checkpointed every round; the work ends when no merge gains. Ids count
+    stored every round; the work ends when no merge gains. Ids count
     from 0 by falling size (ties by the smallest member). No edges gives an
     empty table.
     """
-    from ledgerlens.session import checkpoint
-
-    e = checkpoint(edges.select(F.col(a).alias("u"), F.col(b).alias("v"), F.col("weight").cast("double").alias("w")))
+    e = store_new(
+        edges.select(F.col(a).alias("u"), F.col(b).alias("v"), F.col("weight").cast("double").alias("w")), "community-edges"
+    )
     spark = edges.sparkSession
     m = e.agg(F.sum("w")).first()[0]
     schema = "node string, community_id int, community_size long"
     if not m:
         return spark.createDataFrame([], schema)
-    members = checkpoint(
-        e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
-        .withColumn("c", F.col("node"))
-    )
+    nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct()
+    members = store_new(nodes.withColumn("c", F.col("node")), "community-members")
     while True:
         lab = e.join(members.select(F.col("node").alias("u"), F.col("c").alias("cu")), "u").join(
             members.select(F.col("node").alias("v"), F.col("c").alias("cv")), "v"
@@ -158,7 +161,7 @@ def detect_communities(edges: DataFrame, a: str = "supplier_a", b: str = "suppli
         best = both.groupBy("c").agg(
             F.max(F.struct("dq", (F.lit(0) - F.xxhash64("o")).alias("h"), "o")).alias("best")
         ).select("c", "best.o", "best.dq")
-        best = checkpoint(best)
+        best = store_new(best, "community-choices")
         # Mutual pairs: the smaller id takes in the other one, and whoever else named it.
         named = best.select(F.col("o").alias("c"), F.col("c").alias("o"))
         roots = best.join(named, ["c", "o"], "left_semi").where(F.col("c") < F.col("o"))
@@ -168,20 +171,19 @@ def detect_communities(edges: DataFrame, a: str = "supplier_a", b: str = "suppli
         ).select("c", F.col("o").alias("root"), F.lit(1).alias("later"))
         joining = partner.union(others).join(best.select("c", "dq"), "c").join(deg, "c")
         before = Window.partitionBy("root").orderBy("later", F.desc("dq"), "c").rowsBetween(Window.unboundedPreceding, -1)
-        joins = checkpoint(
+        joins = store_new(
             joining.withColumn("_ahead", F.coalesce(F.sum("d").over(before), F.lit(0.0)))
             .where(F.col("dq") - F.col("d") * F.col("_ahead") / (2 * m * m) > 0)
-            .select("c", "root")
+            .select("c", "root"),
+            "community-merges",
         )
         if joins.isEmpty():
             break
-        members = checkpoint(
-            members.join(joins, "c", "left").select("node", F.coalesce("root", "c").alias("c"))
-        )
+        moved = members.join(joins, "c", "left").select("node", F.coalesce("root", "c").alias("c"))
+        members = store_new(moved, "community-members")
     sizes = members.groupBy("c").agg(F.count(F.lit(1)).alias("community_size"), F.min("node").alias("_first"))
-    ids = sizes.select(
-        "c", "community_size",
-        (F.row_number().over(Window.orderBy(F.desc("community_size"), F.asc("_first"))) - 1).cast("int").alias("community_id"),
+    ids = sequence_within(sizes, [], [F.desc("community_size"), F.asc("_first")]).select(
+        "c", "community_size", F.col("_row_index").cast("int").alias("community_id")
     )
     return members.join(ids, "c").select("node", "community_id", "community_size")
 
@@ -190,70 +192,67 @@ def betweenness(edges: DataFrame, k: int = 1000, seed: int = 42,
                 u: str = "entity_norm", v: str = "supplier_norm") -> DataFrame:
     """Approximate betweenness of the bipartite buyer-supplier graph (Brandes).
 
-    ``min(k, n)`` sources are chosen by a seeded hash. A breadth-first pass
-    per level joins the frontier to the adjacency (shortest-path counts
-    summed per (source, node)); a backward pass per level accumulates
-    dependencies. Every level is checkpointed; the state is sources x nodes.
-    Values are scaled by ``n / (k (n - 1) (n - 2))``.
+    ``min(k, n)`` sources are chosen by a seeded hash and searched breadth first,
+    ``SEARCHES`` of them in one row per node: a column each for the number of
+    shortest paths, and a bit each for whether the node was reached before. So an
+    edge is followed once for all searches of a row. A backward pass per level adds
+    up the dependencies. Every level is stored. Values are scaled by
+    ``n / (k (n - 1) (n - 2))``.
     """
-    from ledgerlens.functions.numeric import seeded_uniform
-    from ledgerlens.session import checkpoint
-
     ends = edges.select(
         F.concat(F.lit("entity:"), F.col(u)).alias("x"), F.concat(F.lit("supplier:"), F.col(v)).alias("y")
     ).distinct()
-    adj = checkpoint(ends.union(ends.select(F.col("y").alias("x"), F.col("x").alias("y"))))
-    nodes = adj.select(F.col("x").alias("node")).distinct()
+    adj = store_new(ends.union(ends.select(F.col("y").alias("x"), F.col("x").alias("y"))), "graph-edges")
+    nodes = adj.select("x").distinct()
     n = nodes.count()
-    spark = edges.sparkSession
-    schema = "node_type string, node string, betweenness double"
     if n == 0:
-        return spark.createDataFrame([], schema)
-    kk = min(k, n)
-    sources = nodes.withColumn("_u", seeded_uniform(seed, "betweenness", "node")).orderBy("_u", "node").limit(kk)
-    frontier = checkpoint(sources.select(F.col("node").alias("s"), F.col("node").alias("x"), F.lit(1.0).alias("sigma")))
-    levels = [frontier]
-    visited = frontier.select("s", "x")
+        return edges.sparkSession.createDataFrame([], "node_type string, node string, betweenness double")
+    sources = nodes.withColumn("_u", seeded_uniform(seed, "betweenness", F.col("x"))).orderBy("_u", "x").limit(k)
+    numbered = sources.withColumn("i", F.row_number().over(Window.orderBy("_u", "x")) - 1)  # at most k rows
+    paths = [f"s{i}" for i in range(SEARCHES)]
+    bits = sum((F.when(F.col(s) > 0, F.lit(1 << i)).otherwise(F.lit(0)) for i, s in enumerate(paths)), F.lit(0).cast("long"))
+
+    def along_edges(level: DataFrame) -> DataFrame:
+        """Sums over the neighbours of each node."""
+        return level.join(adj, "x").groupBy(F.col("y").alias("x"), "batch").agg(*[F.sum(s).alias(s) for s in paths])
+
+    start = numbered.select(
+        "x", F.floor(F.col("i") / SEARCHES).alias("batch"),
+        *[F.when(F.col("i") % SEARCHES == i, 1.0).otherwise(0.0).alias(s) for i, s in enumerate(paths)],
+    )
+    levels = [store_new(start, "search-level")]
+    reached = levels[0].select("x", "batch", bits.alias("bits"))
     while True:
-        nxt = (
-            frontier.join(adj, "x")
-            .select("s", F.col("y").alias("x"), "sigma")
-            .join(visited, ["s", "x"], "left_anti")
-            .groupBy("s", "x").agg(F.sum("sigma").alias("sigma"))
-        )
-        nxt = checkpoint(nxt)
-        if nxt.isEmpty():
+        found = along_edges(levels[-1]).join(reached, ["x", "batch"], "left")
+        before = lambda i: F.coalesce("bits", F.lit(0)).bitwiseAND(F.lit(1 << i)) != 0
+        new = found.select("x", "batch", *[F.when(before(i), 0.0).otherwise(F.col(s)).alias(s) for i, s in enumerate(paths)])
+        level = store_new(new.where(bits != 0), "search-level")
+        if level.isEmpty():
             break
-        levels.append(nxt)
-        visited = checkpoint(visited.union(nxt.select("s", "x")))
-        frontier = nxt
-    delta = None
-    total = None
-    for depth in range(len(levels) - 1, 0, -1):
-        cur = levels[depth]
-        if delta is None:
-            dcur = cur.select("s", "x", "sigma", F.lit(0.0).alias("delta"))
+        levels.append(level)
+        both = reached.union(level.select("x", "batch", bits.alias("bits")))
+        reached = store_new(both.groupBy("x", "batch").agg(F.bit_or("bits").alias("bits")), "search-reached")
+
+    # From the last level back: how much of the paths beyond a node depends on it.
+    below, parts = None, []
+    for level in reversed(levels[1:]):
+        if below is None:
+            owed = level.select("x", "batch", *[F.when(F.col(s) > 0, 1 / F.col(s)).otherwise(0.0).alias(s) for s in paths])
         else:
-            dcur = cur.join(delta, ["s", "x"], "left").select("s", "x", "sigma", F.coalesce("delta", F.lit(0.0)).alias("delta"))
-        prev = levels[depth - 1]
-        contrib = (
-            dcur.select("s", F.col("x").alias("w"), F.col("sigma").alias("sw"), "delta")
-            .join(adj.select(F.col("x").alias("w"), F.col("y").alias("x")), "w")
-            .join(prev, ["s", "x"])
-            .groupBy("s", "x").agg(F.sum(F.col("sigma") / F.col("sw") * (1 + F.col("delta"))).alias("delta"))
-        )
-        delta = checkpoint(contrib)
-        part = delta.where(F.col("s") != F.col("x")).groupBy("x").agg(F.sum("delta").alias("b"))
-        total = part if total is None else total.unionByName(part)
-    scale = (n / kk) / ((n - 1) * (n - 2)) if n > 2 else 0.0
-    if total is None:
-        scores = nodes.select(F.col("node").alias("x"), F.lit(0.0).alias("b"))
-    else:
-        scores = nodes.select(F.col("node").alias("x")).join(total.groupBy("x").agg(F.sum("b").alias("b")), "x", "left")
-    return scores.select(
+            sums = below.select("x", "batch", *[F.col(s).alias(f"d{s}") for s in paths])
+            part = lambda s: F.col(s) * F.coalesce(f"d{s}", F.lit(0.0))
+            depends = store_new(level.join(sums, ["x", "batch"], "left").select("x", "batch", *paths, *[part(s).alias(f"d{s}") for s in paths]), "search-depends")
+            parts.append(depends.select("x", sum((F.col(f"d{s}") for s in paths), F.lit(0.0)).alias("b")))
+            owed = depends.select("x", "batch", *[F.when(F.col(s) > 0, (1 + F.col(f"d{s}")) / F.col(s)).otherwise(0.0).alias(s) for s in paths])
+        below = along_edges(owed)
+    total = nodes.withColumn("b", F.lit(0.0))
+    for part in parts:
+        total = total.union(part)
+    scale = (n / min(k, n)) / ((n - 1) * (n - 2)) if n > 2 else 0.0
+    return total.groupBy("x").agg(F.sum("b").alias("b")).select(
         F.split_part(F.col("x"), F.lit(":"), F.lit(1)).alias("node_type"),
         F.expr("substring(x, instr(x, ':') + 1)").alias("node"),
-        (F.coalesce("b", F.lit(0.0)) * F.lit(scale)).alias("betweenness"),
+        (F.col("b") * F.lit(scale)).alias("betweenness"),
     )
 
 
@@ -267,8 +266,6 @@ def member_anomaly_rates(scored: DataFrame, supplier_key: str = "supplier_norm")
 def community_anomaly_ranking(communities: DataFrame, rates: DataFrame, min_size: int = 3, k: int = 15) -> DataFrame:
     """Communities of at least ``min_size`` matched suppliers ranked by mean member
     anomaly rate (%, 3 dp); the top ``k``."""
-    from ledgerlens.functions.numeric import round_dp
-
     matched = communities.join(rates, "node")
     per = matched.groupBy("community_id").agg(
         F.count(F.lit(1)).alias("n_matched_suppliers"),

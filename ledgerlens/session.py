@@ -76,6 +76,15 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def store_new(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` in a fresh output folder and read it back.
+
+    Unlike a checkpoint, the result has the size of what was written, not an estimate
+    from the plan behind it. Joins multiply such estimates, so loops have to store their state.
+    """
+    return store(df, new_output_path(df.sparkSession, name))
+
+
 def join_lookup(
     big: DataFrame,
     small: DataFrame,

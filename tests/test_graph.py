@@ -1,6 +1,7 @@
 """Graph operators on small known graphs, against brute-force definitions."""
 
 import itertools
+import random
 from collections import deque
 
 import pytest
@@ -62,6 +63,26 @@ def test_betweenness_with_every_source_is_exact(spark):
         assert got[(kind, name)] == pytest.approx(value, abs=1e-12)
 
 
+def test_betweenness_of_more_searches_than_fit_a_row(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SEARCHES", 4)
+    rng = random.Random(3)
+    pairs = sorted({(f"B{rng.randrange(9)}", f"S{rng.randrange(30)}") for _ in range(45)})
+    got = graph.betweenness(spark.createDataFrame(pairs, "entity_norm string, supplier_norm string")).collect()
+    want = _brute_betweenness([(f"entity:{a}", f"supplier:{b}") for a, b in pairs])
+    assert {f"{r.node_type}:{r.node}": r.betweenness for r in got} == pytest.approx(want, abs=1e-12)
+
+
+def test_a_long_chain_takes_many_rounds(spark, monkeypatch):
+    """Falling weights let only the heaviest tie merge in each round, as large graphs do."""
+    rounds = []
+    keep = graph.store_new
+    monkeypatch.setattr(graph, "store_new", lambda df, name: (rounds.append(name), keep(df, name))[1])
+    links = [(f"n{i:02d}", f"n{i + 1:02d}", 2 ** (30 - i)) for i in range(15)] + [("m0", "m1", 2**31)]
+    found = graph.detect_communities(spark.createDataFrame(links, "supplier_a string, supplier_b string, weight long"))
+    assert found.count() == 18
+    assert rounds.count("community-merges") >= 12
+
+
 def test_two_cliques_form_two_communities(spark):
     a = [f"A{i}" for i in range(5)]
     b = [f"B{i}" for i in range(5)]
