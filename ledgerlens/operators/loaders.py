@@ -94,8 +94,8 @@ def drop_incomplete_rows(df: DataFrame, header_rows: bool) -> DataFrame:
     return out
 
 
-def load_spend(raw: DataFrame) -> DataFrame:
-    """Full-layout raw spend rows to common rows.
+def load_spend(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Full-layout raw spend rows to common rows; columns named in ``keep`` come first.
 
     Dates are ISO or day-first per row; amounts lose ``£`` and ``,``; the
     supplier is stripped and upper-cased; a blank buyer takes the upper-cased
@@ -104,6 +104,7 @@ def load_spend(raw: DataFrame) -> DataFrame:
     raw = raw.withColumns({"_date_text": strip_ws(F.col("date")), "_amount_text": F.col("amount")})
     supplier = _blank_to_null(F.col("supplier"))
     typed = raw.select(
+        *keep,
         F.col("_dataset_source").alias("source"),
         F.coalesce(_blank_to_null(F.col("entity")), F.upper(F.col("_dataset_source"))).alias(
             "entity"
@@ -117,16 +118,17 @@ def load_spend(raw: DataFrame) -> DataFrame:
         F.col("transaction_number").alias("transaction_id"),
     )
     kept = drop_incomplete_rows(typed, header_rows=True)
-    return kept.withColumn("supplier", F.upper("supplier")).select(*COMMON_COLUMNS)
+    return kept.withColumn("supplier", F.upper("supplier")).select(*keep, *COMMON_COLUMNS)
 
 
-def load_short_spend(raw: DataFrame, entity: str = SHORT_LAYOUT_ENTITY) -> DataFrame:
-    """Short-layout raw spend rows to common rows with a constant buyer.
+def load_short_spend(raw: DataFrame, entity: str = SHORT_LAYOUT_ENTITY, keep: Sequence[str] = ()) -> DataFrame:
+    """Short-layout raw spend rows to common rows with a constant buyer; columns named in ``keep`` come first.
 
     Two-digit years are accepted in day-first dates; there is no transaction id.
     """
     raw = raw.withColumn("_date_text", strip_ws(F.col("date")))
     typed = raw.select(
+        *keep,
         F.col("_dataset_source").alias("source"),
         F.lit(entity).alias("entity"),
         _blank_to_null(F.col("supplier")).alias("supplier"),
@@ -138,7 +140,7 @@ def load_short_spend(raw: DataFrame, entity: str = SHORT_LAYOUT_ENTITY) -> DataF
         F.lit(None).cast("string").alias("transaction_id"),
     )
     kept = drop_incomplete_rows(typed, header_rows=False)
-    return kept.withColumn("supplier", F.upper("supplier")).select(*COMMON_COLUMNS)
+    return kept.withColumn("supplier", F.upper("supplier")).select(*keep, *COMMON_COLUMNS)
 
 
 def load_notices(raw: DataFrame, source: str = "NOTICES") -> DataFrame:

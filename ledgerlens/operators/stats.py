@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.numeric import round_dp
 from ledgerlens.functions.probability import log_hypergeom_sf, normal_sf, rint_dp, student_t_two_sided
+from ledgerlens.functions.resampling import poisson_weights
 from ledgerlens.operators.ordering import exact_quantiles, sequence_within
+from ledgerlens.session import join_lookup, store_new
 
 OVERLAP_SCHEMA = T.StructType(
     [
@@ -123,6 +126,76 @@ def bootstrap_rate_ci(df: DataFrame, value: str, by: str, n_boot: int = 2000, se
     return counts.groupBy(by).applyInPandas(draw, schema)
 
 
+# Values of a group up to which they are resampled by drawing from their list.
+SMALL_GROUP = 1_000
+
+
+def bootstrap_mean_ci(df: DataFrame, values: Sequence[str], by: str, key: str = "record_id",
+                      n_boot: int = 2000, seed: int = 42) -> DataFrame:
+    """Bootstrap intervals of the mean of numeric columns per group.
+
+    Returns a row per column and group: ``column_name``, ``by``, ``n`` (non-null
+    values), ``point`` (their mean), ``ci_low`` and ``ci_high``, the 2.5th and 97.5th
+    percentiles of the mean over ``n_boot`` resamples; null where there are no values.
+
+    Every row draws its own number of occurrences in each resample from ``key`` and
+    ``seed``, so one pass adds up all resamples. Those numbers are independent,
+    which changes the spread by about 1/n; groups of up to ``SMALL_GROUP`` values are
+    drawn from their list instead. Means are taken about the group's smallest value,
+    so equal values give exactly that value.
+    """
+    values = list(values)
+    numbers = df.select(by, F.col(key).cast("long").alias("key"), *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(values)])
+    about = lambda i: F.struct(
+        F.lit(i).alias("i"), F.lit(values[i]).alias("column_name"), F.count(f"x{i}").alias("n"),
+        F.min(f"x{i}").alias("low"), F.max(f"x{i}").alias("high"), F.avg(f"x{i}").alias("mean"),
+    )
+    groups = numbers.groupBy(by).agg(F.array(*map(about, range(len(values)))).alias("columns"))
+    groups = store_new(groups.withColumn("g", F.monotonically_increasing_id()), "resampled-groups")
+    placed = join_lookup(numbers.withColumn("_by", F.col(by)).drop(by), groups.withColumnRenamed(by, "_g"), F.col("_by").eqNullSafe(F.col("_g")), "inner")
+    from_low = [(F.col(f"x{i}") - F.col("columns")[i]["low"]).alias(f"x{i}") for i in range(len(values))]
+    rows = placed.select("g", "key", *from_low)
+    drawn = "g long, i int, resample int, n double, total double"
+
+    def sums(g: int, i: int, n: np.ndarray, total: np.ndarray) -> pa.RecordBatch:
+        columns = (np.full(n_boot, g), np.full(n_boot, i, np.int32), np.arange(n_boot, dtype=np.int32), n, total)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["g", "i", "resample", "n", "total"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1024):
+                batch = whole.slice(at, 1024)
+                x = np.array([batch.column(f"x{i}").to_numpy(zero_copy_only=False) for i in range(len(values))])
+                there = ~np.isnan(x)
+                both = np.vstack([there, np.where(there, x, 0.0)])
+                weights = poisson_weights(batch.column("key").to_numpy(), n_boot, seed)
+                of = batch.column("g").to_numpy()
+                for g in np.unique(of).tolist():
+                    totals[g] = totals.get(g, 0) + both[:, of == g] @ weights[of == g]
+        for g, total in totals.items():
+            for i in range(len(values)):
+                yield sums(g, i, total[i], total[len(values) + i])
+
+    def draw(table: pa.Table) -> pa.Table:
+        g, i = table["g"][0].as_py(), table["i"][0].as_py()
+        x = np.sort(table["x"].to_numpy())
+        picks = np.random.default_rng([seed, len(x)]).integers(0, len(x), (n_boot, len(x)))
+        return pa.Table.from_batches([sums(g, i, np.full(n_boot, float(len(x))), x[picks].sum(axis=1))])
+
+    sizes = groups.select(by, "g", F.inline("columns"))
+    small = sizes.where(F.col("n") <= SMALL_GROUP).select("g", "i")
+    cells = rows.select("g", F.posexplode(F.array(*[f"x{i}" for i in range(len(values))])).alias("i", "x")).where("x is not null")
+    exact = join_lookup(cells, small, ["g", "i"], "inner").groupBy("g", "i").applyInArrow(draw, drawn)
+    large = join_lookup(rows.mapInArrow(add_up, drawn), small, ["g", "i"], "left_anti").select(exact.columns)
+    means = large.union(exact).groupBy("g", "i", "resample").agg((F.sum("total") / F.sum("n")).alias("mean"))
+    bounds = means.groupBy("g", "i").agg(F.percentile("mean", F.array(F.lit(0.025), F.lit(0.975))).alias("ci"))
+    return sizes.join(bounds, ["g", "i"], "left").select(
+        "column_name", by, "n", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.col("mean")).alias("point"),
+        (F.col("low") + F.col("ci")[0]).alias("ci_low"), (F.col("low") + F.col("ci")[1]).alias("ci_high"),
+    )
+
+
 def rate_ordering(flags: DataFrame, periods: Sequence[str]) -> DataFrame:
     """Flag rates per period of each variant, and whether all variants of a check rank the periods alike.
 

@@ -7,10 +7,12 @@ split cells with a match-all pattern rather than a split on look-ahead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources import archive
+from ledgerlens.sources import archive, spend_files
 from ledgerlens.sources.tables import read_table
 
 
@@ -51,16 +53,21 @@ def run_consolidate_notice_files(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def ingest_archive_to_raw(spark: SparkSession, tables_dir: str, out_dir: str) -> dict:
-    """Write the three raw tables (Parquet) under ``out_dir`` from the archive.
+    """Write the three raw tables (Parquet) under ``out_dir`` from the archive's text files and workbooks.
 
     Returns the written paths by table name. The raw tables carry the same
     columns as the ones the loaders read, plus ``file_id`` and ``line_no``
     lineage, so a rebuild can tell which file every row came from.
     """
     files, lines = _files(spark, tables_dir), _lines(spark, tables_dir)
+    books = spend_files.read_spend_files(files, read_table(spark, tables_dir, "workbook_lines"), workbooks=True).rows
+
+    def with_books(text_rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        return text_rows.unionByName(books.where(F.col("_dataset_source").isin(*folders)).select(text_rows.columns))
+
     outputs = {
-        "spend_raw": archive.consolidate_spend_files(files, lines),
-        "spend_short_raw": archive.consolidate_positional_files(files, lines),
+        "spend_raw": with_books(archive.consolidate_spend_files(files, lines), archive.FULL_LAYOUT_FOLDERS),
+        "spend_short_raw": with_books(archive.consolidate_positional_files(files, lines), archive.SHORT_LAYOUT_FOLDERS),
         "notices_raw": archive.consolidate_notice_files(files, lines),
     }
     paths = {}
@@ -89,6 +96,18 @@ def run_ingest_archive_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame
     return out
 
 
+def run_load_workbook_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments of the months that were published only as a workbook, as common rows."""
+    books = read_table(spark, tables_dir, "workbook_lines")
+    return spend_files.read_spend_files(_files(spark, tables_dir), books, workbooks=True).payments()
+
+
+def run_archive_ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every file of the archive with what was read from it, or why it was skipped."""
+    books = read_table(spark, tables_dir, "workbook_lines")
+    return spend_files.archive_ingest_report(_files(spark, tables_dir), _lines(spark, tables_dir), books)
+
+
 def _alias_values() -> str:
     rows = [f"('{a}', '{f}')" for f, names in archive.HEADER_ALIASES.items() for a in names]
     return "VALUES " + ", ".join(rows)

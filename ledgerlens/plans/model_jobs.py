@@ -84,6 +84,15 @@ def run_bootstrap_rate_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+RESAMPLED_COLUMNS = ("amount", "log_amount", "days_since_last_txn", "supplier_txn_seq")
+
+
+def run_bootstrap_mean_ci(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bootstrap intervals of the mean of what is paid, how often and to whom, per period."""
+    s = Study.of(spark, tables_dir)
+    return stats.bootstrap_mean_ci(s.spend(), RESAMPLED_COLUMNS, "period", n_boot=s.cfg.n_bootstrap, seed=s.cfg.seed)
+
+
 _FEATURES_SQL = """, med_days AS (SELECT quantile_cont(days_since_last_txn, 0.5) AS m FROM spend),
 feats AS (SELECT record_id, log_amount, coalesce(amount_zscore_category, 0.0) AS amount_zscore_category,
   coalesce(days_since_last_txn, (SELECT m FROM med_days)) AS days_since_last_txn,

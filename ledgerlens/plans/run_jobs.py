@@ -10,24 +10,27 @@ names and collects one row count per stage.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import loaders
 from ledgerlens.operators.panel import build_panel
+from ledgerlens.plans.ingest_jobs import ingest_archive_to_raw
+from ledgerlens.session import new_output_path
 from ledgerlens.sources import archive
 from ledgerlens.sources.tables import read_table
 
 
 def _stages():
-    """(name, job) pairs of the study, in dependency order."""
+    """(name, job) pairs of the study after the ingest, in dependency order."""
     from ledgerlens.plans import (
         describe_jobs as dj,
         detector_jobs as xj,
         forest_jobs as fj,
         graph_jobs as gj,
-        ingest_jobs as ij,
         model_jobs as mj,
         risk_jobs as kj,
         rules_jobs as rj,
@@ -35,7 +38,6 @@ def _stages():
     )
 
     return [
-        ("ingest_archive_to_raw", ij.run_ingest_archive_to_raw),
         ("build_panel", dj.run_build_panel),
         ("data_quality_report", dj.run_data_quality_report),
         ("hhi_by_month", dj.run_hhi_by_month),
@@ -62,12 +64,27 @@ def _stages():
 
 def full_study_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every stage from the archive to the star schema; one row per stage
-    with its output row count and wall-clock seconds."""
+    with its output row count and wall-clock seconds.
+
+    The raw tables are written from the archive in ``tables_dir`` first, and all later
+    stages read those.
+    """
     rows = []
-    for name, job in _stages():
+
+    def timed(name: str, job: Callable[[], DataFrame]) -> None:
         t0 = time.time()
-        n = job(spark, tables_dir).count()
+        n = job().count()
         rows.append((name, len(rows) + 1, n, round(time.time() - t0, 3)))
+
+    raw_dir = new_output_path(spark, "study-raw")
+
+    def ingest() -> DataFrame:
+        paths = ingest_archive_to_raw(spark, tables_dir, raw_dir)
+        return reduce(DataFrame.union, [spark.read.parquet(p).select("file_id", "line_no") for p in paths.values()])
+
+    timed("ingest_archive_to_raw", ingest)
+    for name, job in _stages():
+        timed(name, lambda job=job: job(spark, raw_dir))
     return spark.createDataFrame(rows, "stage string, step int, n_rows long, seconds double")
 
 

@@ -193,17 +193,17 @@ def line_separators(lines: DataFrame) -> DataFrame:
 
 
 def split_cells(text: Column, sep: Column) -> Column:
-    """Cells of a delimited line, honouring double quotes.
+    """Cells of a line separated by tabs or commas, honouring double quotes.
 
-    A separator splits only where an even number of quotes follows it; each
-    cell then loses its surrounding quotes and doubled quotes become one.
+    Separators inside a pair of quotes don't split; each cell then loses its
+    surrounding quotes and doubled quotes become one. A quote without a partner is
+    an ordinary character. Each cell is matched once, from left to right.
     """
-    parts = F.split(
-        text,
-        F.concat(sep, F.lit('(?=(?:[^"]*"[^"]*")*[^"]*$)')),
+    cells = lambda s: F.regexp_extract_all(
+        F.concat(F.lit(s), text), F.lit(f'{s}((?:[^"{s}]++|"[^"]*+"|")*+)'), F.lit(1)
     )
     return F.transform(
-        parts,
+        F.when(sep == "\t", cells("\t")).otherwise(cells(",")),
         lambda c: F.regexp_replace(F.regexp_replace(c, r'^\s*"(.*)"\s*$', "$1"), '""', '"'),
     )
 
@@ -219,22 +219,26 @@ def alias_table(spark, aliases: Mapping[str, Sequence[str]] = HEADER_ALIASES) ->
     return F.broadcast(spark.createDataFrame(rows, "alias string, field string"))
 
 
-def _head_cells(lines: DataFrame) -> DataFrame:
+def _head_cells(lines: DataFrame, separators: DataFrame | None = None) -> DataFrame:
     """Cells of lines 0-5 of every file: file_id, line_no, pos, cell, norm."""
-    head = lines.where(F.col("line_no") < HEADER_SCAN_LINES).join(line_separators(lines), "file_id")
+    separators = line_separators(lines) if separators is None else separators
+    head = lines.where(F.col("line_no") < HEADER_SCAN_LINES).join(separators, "file_id")
     return head.select(
         "file_id", "line_no",
         F.posexplode(split_cells(F.col("text"), F.col("sep"))).alias("pos", "cell"),
     ).withColumn("norm", normalise_header(F.col("cell")))
 
 
-def detect_header_row(lines: DataFrame, aliases: Mapping[str, Sequence[str]] = HEADER_ALIASES) -> DataFrame:
+def detect_header_row(
+    lines: DataFrame, aliases: Mapping[str, Sequence[str]] = HEADER_ALIASES, separators: DataFrame | None = None
+) -> DataFrame:
     """The first of lines 0-5 with at least three known header cells, or NULL.
 
     ``n_matches`` is the number of matching cells on the header line; for a
     file without a header it is the best count seen on its first lines.
+    ``separators`` (file_id, sep) are detected if not given.
     """
-    cells = _head_cells(lines)
+    cells = _head_cells(lines, separators)
     known = alias_table(lines.sparkSession, aliases).select(F.col("alias").alias("norm")).distinct()
     hits = cells.join(F.broadcast(known), "norm", "left_semi").groupBy("file_id", "line_no").agg(
         F.count(F.lit(1)).alias("n")
@@ -256,12 +260,13 @@ def map_header_aliases(
     lines: DataFrame,
     headers: DataFrame | None = None,
     aliases: Mapping[str, Sequence[str]] = HEADER_ALIASES,
+    separators: DataFrame | None = None,
 ) -> DataFrame:
     """(file_id, field, pos, header_text) of each recognised header cell;
     the leftmost cell wins a field."""
     if headers is None:
-        headers = detect_header_row(lines, aliases)
-    cells = _head_cells(lines).join(
+        headers = detect_header_row(lines, aliases, separators)
+    cells = _head_cells(lines, separators).join(
         headers.where(F.col("header_row").isNotNull()).select(
             "file_id", F.col("header_row").alias("line_no")
         ),

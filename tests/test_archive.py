@@ -4,8 +4,9 @@ import csv
 import re
 
 import pandas as pd
+from pyspark.sql import functions as F
 
-from ledgerlens.sources import archive
+from ledgerlens.sources import archive, spend_files
 from ledgerlens.sources.tables import read_table
 
 
@@ -100,3 +101,46 @@ def test_notice_files_keep_every_column_and_late_headers(spark):
     assert set(archive.NOTICE_COLUMNS) < set(got.columns)
     rows = got.select("file_id", "tender_id", "buyer_name", "description", "`award.value`").orderBy("file_id").collect()
     assert [tuple(r) for r in rows] == [(1, "T1", "NHS", None, None), (2, "T2", None, "beds, new", None), (3, None, "Trust", None, "5")]
+
+
+def test_cells_split_once_from_left_to_right(spark):
+    texts = ['a,"b,""c""",d', ",a,,", '"x', 'it"s,b', "", '"a" ,b', ",".join(['"q,r"'] * 3000)]
+    want = [["a", 'b,"c"', "d"], ["", "a", "", ""], ['"x'], ['it"s', "b"], [""], ["a", "b"], ["q,r"] * 3000]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, text string")
+    comma, tab = archive.split_cells(df.text, F.lit(",")), archive.split_cells(F.replace(df.text, F.lit(","), F.lit("\t")), F.lit("\t"))
+    got = df.select("k", comma.alias("comma"), tab.alias("tab")).orderBy("k").collect()
+    assert [r.comma for r in got] == want
+    assert [r.tab for r in got] == [[c.replace(",", "\t") for c in cells] for cells in want]
+
+
+def test_every_file_is_accounted_for(spark):
+    # Made-up archive: each way of being skipped, and three files that are read.
+    head = "Date,Entity,Supplier,Amount,Expense Type"
+    full, short = "northfield_trust", "westshire_council"
+    listing = {
+        1: (full, "Spend_01.csv", "text", [head, "2021-01-05,Trust,Acme,10,Drugs", ",,,,", "2021-01-06,Trust,Acme,x,Drugs"]),
+        2: (full, "spend_01.xlsx", "book", [head, "2021-01-05,Trust,Acme,10,Drugs"]),
+        3: (full, "Spend_02.xlsx", "book", ["Title", head, '2021-02-05,Trust,"Acme, Ltd","1,000",Drugs,surplus', head]),
+        4: (full, "Spend_03.xls", "book", ["a,b,c", "1,2,3"]),
+        5: (full, "Spend_04.xlsx", "book", ["Date,Entity,Amount,Expense Type", "2021-04-05,Trust,5,Drugs"]),
+        6: (full, "Spend_05.csv", "text", []),
+        7: (short, "Spend_06.xlsx", "book", ["Dept,Unit,05/06/2021,Care,Area,Carer,20,Jun-21", "Dept,Unit,06/06/2021"]),
+        8: (full, "~$Spend_02.xlsx", "book", ["x"]), 9: (full, "notes.txt", "text", ["x"]), 10: ("elsewhere", "a.csv", "text", [head]),
+        11: ("tender_portal", "main.csv", "text", ["tender_id", "T1"]), 12: ("tender_portal", "parties.csv", "text", ["id"]),
+        13: (None, ".hidden", "text", []),
+    }
+    files = [(k, f"{folder}/2021/{name}", folder, name) for k, (folder, name, *_) in listing.items()]
+    lines = {kind: [(k, i, t) for k, (_, _, of, texts) in listing.items() if of == kind for i, t in enumerate(texts)] for kind in ("text", "book")}
+    frames = [spark.createDataFrame(lines[kind], "file_id long, line_no int, text string") for kind in ("text", "book")]
+    files = spark.createDataFrame(files, "file_id long, file_path string, folder string, file_name string")
+    got = {r.file_id: (r.status, r.n_lines, r.n_payments, r.spend) for r in spend_files.archive_ingest_report(files, *frames).collect()}
+    assert got == {
+        1: ("read", 4, 1, 10.0), 2: ("superseded", 2, 0, 0.0), 3: ("read", 4, 1, 1000.0), 4: ("no_header", 2, 0, 0.0),
+        5: ("no_supplier_or_amount", 2, 0, 0.0), 6: ("empty", 0, 0, 0.0), 7: ("read", 2, 1, 20.0), 8: ("hidden", 1, 0, 0.0),
+        9: ("not_used", 1, 0, 0.0), 10: ("unknown_folder", 1, None, None), 11: ("read", 2, None, None), 12: ("not_used", 1, None, None),
+        13: ("unknown_folder", 0, None, None),
+    }
+    rows = spend_files.read_spend_files(files, frames[1], workbooks=True).payments().orderBy("file_id").collect()
+    assert [(r.file_id, r.source, r.supplier, r.amount, r.category) for r in rows] == [
+        (3, full, "ACME, LTD", 1000.0, "Drugs"), (7, short, "CARER", 20.0, "Care"),
+    ]

@@ -26,14 +26,15 @@ def test_lof_matches_brute_force_sql(spark, odd):
         assert np.isclose(near[34], near[35], rtol=1e-12), row
 
 
-def test_nearest_neighbours_over_several_chunks_equals_brute_force(spark):
+def test_nearest_neighbours_over_several_tiles_equals_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(7)
     pts = rng.normal(size=(300, 3)).round(2)
     pts[10] = pts[11]  # two rows with equal features stay each other's neighbours
     rows = [(i, *map(float, p)) for i, p in enumerate(pts)]
     df = spark.createDataFrame(rows, "record_id long, a double, b double, c double")
-    for chunk_rows in (1000, 40):
-        got = neighbours.nearest_neighbours(df, df, ["a", "b", "c"], 5, exclude_self=True, chunk_rows=chunk_rows)
+    for tile_rows in (1000, 12):
+        monkeypatch.setattr(neighbours, "TILE_ROWS", tile_rows)
+        got = neighbours.nearest_neighbours(df, df, ["a", "b", "c"], 5, exclude_self=True)
         lists = {
             r.record_id: r.d
             for r in got.groupBy("record_id").agg(F.sort_array(F.collect_list("dist")).alias("d")).collect()
@@ -45,6 +46,14 @@ def test_nearest_neighbours_over_several_chunks_equals_brute_force(spark):
             assert np.allclose(d, brute)
 
 
+def test_far_tiles_are_skipped():
+    """Boxes along a line: only those that can hold one of the nearest rows are needed."""
+    starts = np.arange(0, 100, 10.0)[:, None]
+    boxes = np.full(10, 5), starts, starts + 9
+    assert neighbours._needed(np.array([20.0]), np.array([29.0]), boxes, 5).tolist() == [2, 1, 3]
+    assert len(neighbours._needed(np.array([20.0]), np.array([29.0]), boxes, 51)) == 10
+
+
 def test_agreement_matches_direct_counts(spark):
     rng = np.random.default_rng(3)
     scores = rng.normal(size=(500, 3))

@@ -31,3 +31,29 @@ def test_rank_test_is_exact_if_one_group_is_small():
         far = max(first - 6, small * large - (first - 6))
         want = min(1.0, 2 * sum(x >= far for x in u) / len(u))
         assert stats.mann_whitney_row(small, large, first, 0.0)["p_value"] == pytest.approx(want)
+
+
+def test_mean_intervals_follow_the_bootstrap_distribution(spark):
+    rng = np.random.default_rng(9)
+    groups = {"few": rng.normal(5, 2, 7), "many": rng.exponential(3, 4000), "same": np.full(1500, 0.1), "none": np.array([])}
+    rows = [(p, float(x)) for p, xs in groups.items() for x in xs] + [("none", None), ("few", None), (None, 2.0)]
+    df = spark.createDataFrame([(k, p, x, x and x + 100) for k, (p, x) in enumerate(rows)], "record_id long, period string, a double, b double")
+    run = lambda frame: {(r.column_name, r.period): r for r in stats.bootstrap_mean_ci(frame, ["a", "b"], "period").collect()}
+    got = run(df.repartition(5))
+    assert len(got) == 10
+    for p, xs in groups.items():
+        r, moved = got["a", p], got["b", p]
+        assert r.n == len(xs)
+        if not len(xs):
+            assert (r.point, r.ci_low, r.ci_high) == (None, None, None)
+            continue
+        means = np.concatenate([xs[rng.integers(0, len(xs), (2000, len(xs)))].mean(axis=1) for _ in range(20)])
+        low, high = np.percentile(means, [2.5, 97.5])
+        assert r.point == pytest.approx(xs.mean())
+        assert abs(r.ci_low - low) <= 0.1 * (high - low) + 1e-12 and abs(r.ci_high - high) <= 0.1 * (high - low) + 1e-12
+        assert [x - 100 for x in (moved.point, moved.ci_low, moved.ci_high)] == pytest.approx([r.point, r.ci_low, r.ci_high])
+    same = got["a", "same"]
+    assert (same.point, same.ci_low, same.ci_high) == (0.1, 0.1, 0.1)
+    assert got["a", None].ci_low == got["a", None].ci_high == 2.0
+    again = run(df.repartition(2))
+    assert all(again[key].ci_low == pytest.approx(r.ci_low, rel=1e-12) for key, r in got.items() if r.n)
