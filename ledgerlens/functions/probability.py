@@ -8,19 +8,26 @@ import numpy as np
 
 
 def log_hypergeom_sf(k: int, N: int, K: int, n: int) -> float:
-    """Natural log of ``P(X >= k)`` for ``X ~ Hypergeometric(N, K, n)``."""
+    """Natural log of ``P(X >= k)`` for ``X ~ Hypergeometric(N, K, n)``.
+
+    Terms are added from the largest one outwards until they no longer count, so
+    the work grows with the spread of ``X``, not with the counts.
+    """
     lo, hi = max(k, 0, n - (N - K)), min(n, K)
     if lo > hi:
         return float("-inf")
-    x = np.arange(lo, hi + 1, dtype=float)
-    lg = np.vectorize(math.lgamma)
-
-    def lcomb(a, b):
-        return lg(a + 1) - lg(b + 1) - lg(a - b + 1)
-
-    terms = lcomb(K, x) + lcomb(N - K, n - x) - (math.lgamma(N + 1) - math.lgamma(n + 1) - math.lgamma(N - n + 1))
-    m = terms.max()
-    return float(m + math.log(np.exp(terms - m).sum()))
+    peak = min(max((n + 1) * (K + 1) // (N + 2), lo), hi)
+    log_comb = lambda a, b: math.lgamma(a + 1) - math.lgamma(b + 1) - math.lgamma(a - b + 1)
+    total = 1.0
+    for step, end in ((1, hi), (-1, lo)):
+        x, term = peak, 1.0
+        while x != end and term > 1e-18 * total:
+            low = min(x, x + step)
+            growth = (K - low) * (n - low) / ((low + 1) * (N - K - n + low + 1))
+            term *= growth if step > 0 else 1 / growth
+            total += term
+            x += step
+    return log_comb(K, peak) + log_comb(N - K, n - peak) - log_comb(N, n) + math.log(total)
 
 
 def normal_sf(z: float) -> float:

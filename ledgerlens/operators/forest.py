@@ -114,10 +114,13 @@ class IsolationForestModel:
 
 def tree_samples(train: DataFrame, features: Sequence[str], n_trees: int, psi: int, n_train: int,
                  seed: int, key: str = "record_id") -> DataFrame:
-    """Per tree, the ``psi`` training rows with the smallest seeded hash."""
+    """Per tree, the ``psi`` training rows with the smallest seeded hash.
+
+    A row is copied only for the trees whose sample it may belong to.
+    """
     theta = min(1.0, 3.0 * psi / max(n_train, 1)) if n_train > 3 * psi else 1.0
-    exploded = train.select(key, *features, F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-    cand = exploded.withColumn("_u", hash_uniform(seed, "tree", key)).where(F.col("_u") < F.lit(theta))
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: hash_uniform(seed, t, key) < F.lit(theta))
+    cand = train.select(key, *features, F.explode(trees).alias("tree")).withColumn("_u", hash_uniform(seed, "tree", key))
     w = Window.partitionBy("tree").orderBy("_u", key)
     return cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r", "_u")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.config import PERIOD_LABELS, PERIODS, SEVERITY_LABELS
 from ledgerlens.operators.ordering import exact_quantile_value, exact_quantiles
 from ledgerlens.schema import NOTICE, RULE_FLAG_COLUMNS, SPEND
+from ledgerlens.session import join_group_values
 
 # Procurement methods that award without open competition (lower case).
 DIRECT_AWARD_METHODS = ("limited", "direct", "negotiated without prior publication")
@@ -23,22 +24,23 @@ def flag_direct_award_covid(panel: DataFrame) -> DataFrame:
     return panel.select("record_id", flag.alias("flag_direct_award_covid"))
 
 
+def _with_pair_median(panel: DataFrame) -> DataFrame:
+    """Add ``_median``, the exact median payment of each spend row's buyer and supplier."""
+    pair = ["entity_norm", "supplier_norm"]
+    spend = F.col("record_type") == SPEND
+    medians = exact_quantiles(panel.where(spend), "amount", pair, {"_median": 0.5})
+    return join_group_values(panel, medians.withColumnRenamed("n", "_n_pair"), pair, "_n_pair", spend)
+
+
+def _price_spike(k: float) -> Column:
+    above = F.col("amount") > F.lit(k) * F.greatest(F.col("_median"), F.lit(1.0))
+    return (F.col("record_type") == SPEND) & F.coalesce(above, F.lit(False))
+
+
 def flag_price_spike(panel: DataFrame, k: float = 3.0) -> DataFrame:
     """Spend rows above ``k * max(pair median, 1)``; the median covers the pair's
-    whole history. Medians are exact and skew-safe (see ``exact_quantiles``)."""
-    pair = ["entity_norm", "supplier_norm"]
-    spend = panel.where(F.col("record_type") == SPEND)
-    med = exact_quantiles(spend, "amount", pair, {"_median": 0.5}).drop("n")
-    cond = F.lit(True)
-    left = panel.alias("p")
-    right = med.alias("m")
-    for c in pair:
-        cond = cond & F.col(f"p.{c}").eqNullSafe(F.col(f"m.{c}"))
-    joined = left.join(right, cond, "left")
-    flag = (F.col("p.record_type") == SPEND) & F.coalesce(
-        F.col("p.amount") > F.lit(k) * F.greatest(F.col("m._median"), F.lit(1.0)), F.lit(False)
-    )
-    return joined.select(F.col("p.record_id").alias("record_id"), flag.alias("flag_price_spike"))
+    whole history. Medians are exact, and no pair is gathered in one task."""
+    return _with_pair_median(panel).select("record_id", _price_spike(k).alias("flag_price_spike"))
 
 
 def flag_new_supplier_large_covid(panel: DataFrame, q: float = 0.9) -> DataFrame:
@@ -65,12 +67,11 @@ def flag_round_amount(panel: DataFrame, unit: float = 10000.0) -> DataFrame:
 def apply_audit_rules(panel: DataFrame) -> DataFrame:
     """All four rule flags per panel row, their count and whether any fired.
 
-    The direct-award and round-amount rules are row expressions; the price
-    spike joins exact pair medians; the new-supplier rule uses one scalar cut.
+    All flags are expressions on a row once it has the median of its pair; the
+    new-supplier rule uses one scalar cut.
     """
     cut_rows = panel.where((F.col("record_type") == SPEND) & (F.col("period") == "covid"))
     cut = exact_quantile_value(cut_rows, "amount", 0.9)
-    spike = flag_price_spike(panel)
     direct = (
         (F.col("record_type") == NOTICE)
         & (F.col("period") == "covid")
@@ -80,13 +81,13 @@ def apply_audit_rules(panel: DataFrame) -> DataFrame:
     large_new = F.lit(False) if cut is None else (
         covid_spend & F.col("is_new_supplier") & (F.col("amount") > F.lit(float(cut)))
     )
-    base = panel.select(
+    out = _with_pair_median(panel).select(
         "record_id",
         direct.alias("flag_direct_award_covid"),
+        _price_spike(3.0).alias("flag_price_spike"),
         F.coalesce(large_new, F.lit(False)).alias("flag_new_supplier_large_covid"),
         F.coalesce(round_amount_flag(), F.lit(False)).alias("flag_round_amount"),
     )
-    out = base.join(spike, "record_id", "inner")
     count = sum(F.col(c).cast("int") for c in RULE_FLAG_COLUMNS)
     return out.select(
         "record_id", *RULE_FLAG_COLUMNS,

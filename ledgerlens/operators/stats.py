@@ -21,7 +21,7 @@ from ledgerlens.functions.numeric import round_dp
 from ledgerlens.functions.probability import log_hypergeom_sf, normal_sf, rint_dp, student_t_two_sided
 from ledgerlens.functions.resampling import poisson_weights
 from ledgerlens.operators.ordering import exact_quantiles, sequence_within
-from ledgerlens.session import join_lookup, store_new
+from ledgerlens.session import join_group_values, join_lookup, store_new
 
 OVERLAP_SCHEMA = T.StructType(
     [
@@ -230,6 +230,7 @@ def average_ranks(df: DataFrame, value: str, by: Sequence[str] = (), out: str =
 
     Distinct values are counted first; the rows before each value are a
     running sum of those counts in value order, from :func:`sequence_within`.
+    Rows with a common value are not gathered to receive their rank.
     """
     by = list(by)
     counts = (
@@ -238,29 +239,38 @@ def average_ranks(df: DataFrame, value: str, by: Sequence[str] = (), out: str =
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     seq = sequence_within(counts, by, [F.col(value).asc()], count_before={"_before": F.col("_c")})
-    ranks = seq.select(*by, value, (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(out))
-    cond = F.lit(True)
-    r = ranks.alias("_r")
-    d = df.alias("_d")
-    for c in by + [value]:
-        cond = cond & F.col(f"_d.{c}").eqNullSafe(F.col(f"_r.{c}"))
-    return d.join(r, cond, "left").select("_d.*", F.col(f"_r.{out}").alias(out))
+    ranks = seq.select(*by, value, "_c", (F.col("_before") + (F.col("_c") + 1) / 2.0).alias(out))
+    return join_group_values(df, ranks, [*by, value], "_c", F.col(value).isNotNull()).drop("_c")
 
 
 def _exact_mwu_sf(u: float, n1: int, n2: int) -> float:
     """P(U >= u) without ties, from the number of rank arrangements for each U.
 
-    The counts are the coefficients of ``prod((1 - q^(n+i)) / (1 - q^i))`` for
-    ``i`` up to the smaller group, built up factor by factor.
+    The counts are the coefficients of ``prod((1 - q^(n+i)) / (1 - q^i))`` for ``i`` up to
+    the smaller group, which has to be small. With the denominators brought to a common
+    power, a sum of coefficients is a sum of few binomials, however large ``n`` is.
     """
     small, large = sorted((n1, n2))
-    ways = [1] + [0] * (n1 * n2)
-    for i in range(1, small + 1):
-        for k in range(n1 * n2, large + i - 1, -1):
-            ways[k] -= ways[k - large - i]
-        for k in range(i, n1 * n2 + 1):
-            ways[k] += ways[k - i]
-    return sum(ways[math.ceil(u):]) / math.comb(n1 + n2, small)
+    period = math.lcm(*range(1, small + 1))
+    top = [1] + [0] * (period * (small + 1))
+    for step in [1, *range(1, small + 1)]:  # the first factor adds up the coefficients
+        for k in range(len(top) - 1, period - 1, -1):
+            top[k] -= top[k - period]
+        for k in range(step, len(top)):
+            top[k] += top[k - step]
+
+    def up_to(k: int) -> int:
+        """Partitions of at most ``k`` into parts of at most ``small``."""
+        return sum(top[j] * math.comb((k - j) // period + small, small) for j in range(k % period, min(k + 1, len(top)), period))
+
+    most = n1 * n2 - math.ceil(u)  # U is symmetric
+    ways = 0
+    for taken in range(small + 1):
+        for which in itertools.combinations(range(1, small + 1), taken):
+            rest = most - sum(which) - taken * large
+            if rest >= 0:
+                ways += (-1) ** taken * up_to(rest)
+    return ways / math.comb(n1 + n2, small)
 
 
 def mann_whitney_row(n1: int, n2: int, rank_sum_1: float, tie_term: float) -> dict:

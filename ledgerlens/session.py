@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows up to which a lookup table is broadcast after its size has been counted.
 BROADCAST_MAX_ROWS = 2_000_000
+# A key is common if one in this many rows has it; there can't be more common keys than that.
+COMMON_KEY_SHARE = 1_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -103,6 +106,33 @@ def join_lookup(
     return big.join(side, on, how)
 
 
+def join_group_values(rows: DataFrame, groups: DataFrame, on: Sequence[str], n: str, needed: Column | None = None) -> DataFrame:
+    """Give every row the values of its group; null keys count as equal.
+
+    ``groups`` has one row per key, with the number of rows in column ``n``. It is
+    broadcast if it is small. Otherwise only its common keys are, and the rows that have
+    them are dealt out over all tasks, so none gets a whole large group. The same holds for
+    rows that aren't ``needed``, whose values may stay null.
+    """
+    values = [c for c in groups.columns if c not in on]
+    groups = store_new(groups, "group-values")
+    n_groups, n_rows = groups.agg(F.count("*"), F.sum(n)).first()
+    keyed = groups.select(*[F.col(c).alias(f"_key_{c}") for c in on], F.struct(*values).alias("_values"))
+    keys = [f"_key_{c}" for c in on]
+    same = F.lit(True)
+    for c in on:
+        same = same & F.col(c).eqNullSafe(F.col(f"_key_{c}"))
+    give = lambda found: [F.col(f"`{c}`") for c in rows.columns] + [found[c].alias(c) for c in values]
+    if n_groups <= BROADCAST_MAX_ROWS:
+        return rows.join(F.broadcast(keyed), same, "left").select(*give(F.col("_values")))
+    common = keyed.where(F.col("_values")[n] * COMMON_KEY_SHARE >= n_rows).withColumnRenamed("_values", "_common")
+    asks = F.col("_common").isNull() & (F.lit(True) if needed is None else F.coalesce(needed, F.lit(False)))
+    dealt = rows.join(F.broadcast(common), same, "left").drop(*keys)
+    dealt = dealt.withColumn("_deal", F.when(asks, F.lit(0)).otherwise(F.monotonically_increasing_id() + 1))
+    joined = dealt.join(keyed.withColumn("_asked", F.lit(0)), same & (F.col("_deal") == F.col("_asked")), "left")
+    return joined.select(*give(F.coalesce("_common", "_values")))
+
+
 def scalar_row(df: DataFrame) -> DataFrame:
     """Mark a one-row frame (a global aggregate) for broadcast; it is bounded by construction."""
     return F.broadcast(df)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import duck_result
-from ledgerlens.operators import evaluation, learned, neighbours
+from ledgerlens.operators import evaluation, forest, learned, neighbours
 from ledgerlens.plans import describe_jobs as dj
 from ledgerlens.plans import detector_jobs as xj
 from ledgerlens.plans import model_jobs as mj
@@ -112,3 +112,22 @@ def test_learned_detectors_rank_planted_outliers_first(spark, method):
     pdf = scored.toPandas().set_index("record_id")["anomaly_score"]
     cut = np.percentile(pdf.loc[pdf.index < 1500], 98)
     assert (pdf.loc[pdf.index >= 1500] > cut).all()
+
+
+def test_autoencoder_scores_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(learned, "SHARD_ROWS", 100)
+    rng = np.random.default_rng(3)
+    rows = [(i, *map(float, x)) for i, x in enumerate(rng.normal(size=(600, 3)))]
+    df = spark.createDataFrame(rows, "record_id long, a double, b double, c double")
+    run = lambda parts: learned.autoencoder_scores(df, df.repartition(parts), ["a", "b", "c"], (2,), max_epochs=50).toPandas()
+    few, many = (run(parts).set_index("record_id")["anomaly_score"].sort_index() for parts in (4, 32))
+    assert (few == many).all()
+
+
+def test_tree_samples_are_the_rows_with_the_least_hashes(spark):
+    df = spark.range(5000).select(F.col("id").alias("record_id"), F.rand(1).alias("x"))
+    got = forest.tree_samples(df, ["x"], n_trees=6, psi=40, n_train=5000, seed=5).groupBy("tree").agg(F.collect_set("record_id").alias("ids"))
+    got = {r.tree: set(r.ids) for r in got.collect()}
+    for tree in range(6):
+        hashed = df.orderBy(forest.hash_uniform(5, F.lit(tree), "record_id"), "record_id").limit(40)
+        assert got[tree] == {r.record_id for r in hashed.collect()}

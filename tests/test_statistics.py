@@ -1,10 +1,15 @@
 """Exact quantiles with ties and the rank test for groups of unlike size."""
 
 import itertools
+import math
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens import session
+from ledgerlens.functions.probability import log_hypergeom_sf
 from ledgerlens.operators import ordering, stats
 
 
@@ -57,3 +62,35 @@ def test_mean_intervals_follow_the_bootstrap_distribution(spark):
     assert got["a", None].ci_low == got["a", None].ci_high == 2.0
     again = run(df.repartition(2))
     assert all(again[key].ci_low == pytest.approx(r.ci_low, rel=1e-12) for key, r in got.items() if r.n)
+
+
+def test_rank_test_is_exact_for_a_few_rows_against_very_many():
+    least = stats.mann_whitney_row(8, 10_000_000, 36.0, 0.0)["p_value"]  # the few rows hold the eight first ranks
+    assert least == pytest.approx(2 / math.comb(10_000_008, 8))
+    middle = 8 * (10_000_008 + 1) / 2
+    assert stats.mann_whitney_row(8, 10_000_000, middle, 0.0)["p_value"] == pytest.approx(1.0)
+
+
+def test_overlap_tail_matches_exact_fractions_and_takes_large_counts():
+    for k, N, K, n in [(0, 20, 7, 9), (3, 20, 7, 9), (7, 20, 7, 9), (5, 12, 9, 8), (1, 50, 1, 1), (0, 5, 0, 3)]:
+        ways = sum(math.comb(K, x) * math.comb(N - K, n - x) for x in range(k, min(n, K) + 1) if n - x <= N - K)
+        assert log_hypergeom_sf(k, N, K, n) == pytest.approx(math.log(ways / math.comb(N, n)), abs=1e-9)
+    assert log_hypergeom_sf(8, 20, 7, 9) == -math.inf
+    # With half the rows flagged either way, the mean is about the median.
+    assert log_hypergeom_sf(250_000_000, 10**9, 5 * 10**8, 5 * 10**8) == pytest.approx(math.log(0.5), abs=1e-3)
+
+
+@pytest.mark.parametrize("most_sent", [0, 1_000_000])
+def test_ranks_of_mostly_equal_values_are_right_and_spread(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(session, "BROADCAST_MAX_ROWS", most_sent)
+    values = [7.0] * 9000 + [float(k) for k in range(900)] + [None] * 100
+    df = spark.createDataFrame(list(enumerate(values)), "id long, v double").repartition(8)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ranked = stats.average_ranks(df, "v").withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    want = pd.Series(values).rank()
+    assert np.allclose(ranked.set_index("id")["_rank"].sort_index(), want, equal_nan=True)
+    assert ranked["task"].value_counts().max() < 0.3 * len(values)
