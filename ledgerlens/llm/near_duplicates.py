@@ -3,17 +3,19 @@
 A document is its set of distinct word shingles. Every set gets 128 minima;
 runs of four form the keys of 32 bands, and only the low two bits of each
 minimum are kept, packed into four integers. Equal sets are folded into one
-representative first. Then, in each band's bucket, every set is compared with
-the bucket's most central one; where that leaves several components, a few members
-of each are compared with those of the others, which joins most of what belongs
-together. At last all members of a bucket that still lie in different components are
-compared, so no link is missed. A pair goes on to the exact check on full sets only if the
-matching low bits, corrected for chance matches, allow the wanted similarity.
+representative first.
+
+The members of a band's bucket are candidates. A task estimates their similarity from
+the matching low bits, corrected for chance matches, and reports just enough pairs to
+tie together those that may be similar. The groups that arise get their full sets, and
+a task reports just enough pairs of truly similar ones to tie these together. So every
+pair that counts is looked at, but none has a row of its own. Buckets and groups that
+are too large for one task are dealt into tiles, and every two tiles meet in a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +24,21 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.components import connected_components
 from ledgerlens.llm.wordhash import Words, mix, random_odd, slices
-from ledgerlens.session import checkpoint, new_output_path
+from ledgerlens.session import checkpoint, join_lookup, new_output_path, store_new
 
 BANDS, ROWS, LOW_BITS = 32, 4, 2
 HASHES = BANDS * ROWS
 PACKED = HASHES * LOW_BITS // 64
 # Standard errors by which an estimate may fall short before a pair is dropped.
-SLACK = 4.0
-# Members that stand for a component in each bucket at first, before all of them are compared.
-SPOKESMEN = 4
-# Document ids (8 bytes each) up to which a counted id list is broadcast.
+SLACK = 5.0
+# Documents up to which a counted id list is broadcast.
 BROADCAST_IDS = 500_000
-# Shingles (8 bytes each) up to which the counted full sets are broadcast.
-BROADCAST_SHINGLES = 2_000_000
+# Members of buckets, and shingles of full sets, that one task compares at a time.
+MOST_MEMBERS, MOST_SHINGLES = 50_000, 1 << 20
 
 _PLACES = random_odd(64, 21)
 _MINIMA = random_odd(HASHES, 22)
+_EVEN = np.uint64(0x5555555555555555)
 _SIGNATURE = (
     "doc_id long, n_shingles long, set_a long, set_b long, "
     "bands array<long>, low array<long>"
@@ -116,54 +117,127 @@ def _signatures(size: int):
 
 
 def _full_sets(size: int):
+    """The full shingle set of each text that has one; other columns are passed on."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
                 sets, at = shingles(Words(batch.column("text")), size)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").cast(pa.int64()), _list(sets, at)], names=["id", "shingles"]
-                )
+                full = pa.array(np.diff(at) > 0)
+                found = batch.drop_columns(["text"]).append_column("shingles", _list(sets, at))
+                yield found.filter(full)
 
     return run
 
 
-def _estimate(a: str, b: str) -> Column:
-    """Similarity from packed low bits: matches beyond those expected by chance."""
-    off = F.lit(0)
-    even = F.lit(0x5555555555555555)
-    for k in range(PACKED):
-        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
-        off = off + F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(even))
+def _most_unlike(percent: int) -> int:
+    """How many of the low bits' matches may fail before a pair is dropped."""
     chance = 2.0**-LOW_BITS
-    return (1 - off / F.lit(float(HASHES)) - chance) / (1 - chance)
+    match = percent / 100 * (1 - chance) + chance
+    return int(HASHES * (1 - match) + SLACK * (match * (1 - match) * HASHES) ** 0.5)
 
 
-def _least_estimate(percent: int) -> float:
-    chance = 2.0**-LOW_BITS
-    match = percent / 100 * (1 - chance) + chance
-    return percent / 100 - SLACK * (match * (1 - match) / HASHES) ** 0.5 / (1 - chance)
-
-
-def _linked(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Keep the pairs (a, b) whose full shingle sets are similar enough."""
-    ids = checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    few = ids.count() <= BROADCAST_IDS
-    wanted = docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
-    path = new_output_path(docs.sparkSession, "shingle-sets")
-    wanted.select("doc_id", "text").mapInArrow(_full_sets(size), "id long, shingles array<long>").write.parquet(path)
-    sets = docs.sparkSession.read.parquet(path)
-    if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
-        sets = F.broadcast(sets)
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    both = F.size(F.array_intersect("sa", "sb"))
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .withColumn("both", both)
-        .where(100 * F.col("both") >= percent * (F.size("sa") + F.size("sb") - F.col("both")))
-        .select("a", "b")
-    )
+def _unlike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many minima the packed low bits differ."""
+    x = a ^ b
+    return np.bitwise_count((x | x >> np.uint64(1)) & _EVEN).sum(axis=-1, dtype=np.int64)
+
+
+def ties(n: int, alike: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """The fewest pairs that tie together all of ``n`` members that are alike, directly or over others.
+
+    ``alike`` tells for one member which of them are like it. Members of small groups are
+    asked first, and once all that are left belong together, nobody has to be asked any more.
+    """
+    group, left = np.arange(n), np.arange(n)
+    while True:
+        sizes = np.bincount(group[left], minlength=n)
+        if np.count_nonzero(sizes) < 2:
+            return
+        at = int(np.argmin(sizes[group[left]]))
+        asked, left = left[at], np.delete(left, at)
+        near = np.flatnonzero(alike(asked) & (group != group[asked]))
+        joined, first = np.unique(group[near], return_index=True)
+        for other in near[first].tolist():
+            yield int(asked), other
+        group[np.isin(group, joined)] = group[asked]
+
+
+def _links(ids: np.ndarray, pairs: list[tuple[int, int]]) -> pa.Table:
+    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+    return pa.table({"a": ids[a], "b": ids[b]})
+
+
+def _tie_buckets(percent: int):
+    """Tie together the members of each bucket whose low bits allow the wanted similarity."""
+    most = _most_unlike(percent)
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("band")
+        band, ids = table["band"].to_numpy(), table["rep"].to_numpy()
+        low = table["low"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PACKED)
+        new = np.append(True, band[1:] != band[:-1])
+        bucket, starts = np.cumsum(new) - 1, np.flatnonzero(new)
+        first, sizes = starts[bucket], np.bincount(bucket)
+        near = _unlike(low, low[first]) <= most
+        round_first = np.logical_and.reduceat(near, starts)  # most buckets lie around their first member
+        near &= ~new & round_first[bucket]
+        pairs = [*zip(first[near].tolist(), np.flatnonzero(near).tolist())]
+        for k in np.flatnonzero(~round_first & (sizes > 2)):
+            mine = low[starts[k] : starts[k] + sizes[k]]
+            pairs += [(starts[k] + a, starts[k] + b) for a, b in ties(len(mine), lambda i: _unlike(mine, mine[i]) <= most)]
+        return _links(ids, pairs)
+
+    return run
+
+
+def _tie_sets(percent: int):
+    """Tie together the members of each group whose full sets are similar enough."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("component")
+        lists = table["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy().astype(np.int64)
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        names, places = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        asked = np.zeros(len(names), np.int32)
+        pairs = []
+        component = table["component"].to_numpy()
+        cuts = np.flatnonzero(np.concatenate([[True], component[1:] != component[:-1], [True]])).tolist()
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            mine, n = places[at[start] : at[end]], sizes[start:end]
+            begins = at[start:end] - at[start]
+
+            def alike(k: int) -> np.ndarray:
+                own = mine[begins[k] : begins[k] + n[k]]
+                asked[own] = 1
+                both = np.add.reduceat(asked[mine], begins)
+                asked[own] = 0
+                return 100 * both >= percent * (n + n[k] - both)
+
+            pairs += [(start + a, start + b) for a, b in ties(end - start, alike)]
+        return _links(table["doc_id"].to_numpy(), pairs)
+
+    return run
+
+
+def _with_tiles(rows: DataFrame, group: str, weight: Column, most: int) -> DataFrame:
+    """Add ``tiles``: into how many parts a group is dealt so that two of them weigh at most ``most``."""
+    sizes = rows.groupBy(group).agg(F.sum(weight).alias("weight")).where(F.col("weight") > most)
+    tiles = store_new(sizes.select(group, F.ceil(F.col("weight") * 2 / most).cast("int").alias("tiles")), "large-groups")
+    return join_lookup(rows, tiles, group).withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+
+
+def _meet(rows: DataFrame, group: str, id: str, packs: int):
+    """Bring the members of each group together; small groups share a task, of large ones every two tiles meet."""
+    alone = F.col("tiles") == 1
+    tile = F.pmod(F.xxhash64(id), "tiles").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda other: alone | (other != tile))
+    placed = rows.withColumn("other", F.explode(others)).withColumns({
+        "pack": F.when(alone, F.pmod(F.xxhash64(group), F.lit(packs))).otherwise(F.xxhash64(group)),
+        "i": F.least(tile, "other"), "j": F.greatest(tile, "other"),
+    })
+    return placed.drop("other", "tiles").groupBy("pack", "i", "j")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -176,8 +250,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     link with nothing; a null id keeps its row, with null component and ``kept``
     false. An id on several rows stands for all its texts.
 
-    A pair at exactly 80 % shares no band with probability 5e-8. The exact
-    check decides, so estimates never link two documents by themselves.
+    A pair at exactly 80 % shares no band with probability 5e-8, and its estimate falls
+    short with probability 3e-6. The exact check decides, so estimates never link two
+    documents by themselves.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -187,52 +262,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     real = signed.where("n_shingles > 0 and doc_id is not null")
 
     # One representative per distinct set: copies are reduced before the shuffle.
-    folded = real.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "bands", "low")).alias("first"))
-    sets = checkpoint(folded.select("set_a", "set_b", F.col("first.doc_id").alias("rep"), "first.bands", "first.low"))
-    banded = sets.select("rep", "low", F.explode("bands").alias("band"))
-    sizes = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = checkpoint(banded.join(sizes, "band"))
-
-    # The more sets share a set's bands, the nearer it is to the centre of its group.
-    central = shared.groupBy("rep").agg(F.sum("n").alias("weight"))
-    ranked = shared.join(central, "rep").select("band", "rep", "low", "weight")
-    middle = ranked.groupBy("band").agg(
-        F.max_by(F.struct("rep", "low"), F.struct("weight", -F.col("rep"))).alias("hub")
-    )
-    least = _least_estimate(percent)
-    spokes = checkpoint(
-        shared.join(middle, "band")
-        .select(F.col("hub.rep").alias("a"), F.col("rep").alias("b"), F.col("hub.low").alias("la"), F.col("low").alias("lb"))
-        .where((F.col("a") != F.col("b")) & (_estimate("la", "lb") >= least))
-        .select("a", "b")
-        .distinct()
-    )
-    links = checkpoint(_linked(spokes, docs, shingle_words, percent))
-    groups = connected_components(links, "a", "b")
-
-    # What the hubs left apart: first some members of each component in a bucket meet those of the others, then all.
-    tested = spokes.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    for everyone in (False, True):
-        placed = shared.join(groups, shared.rep == groups.node, "left").select("band", "rep", "low", F.coalesce("component", "rep").alias("part"))
-        if not everyone:
-            drawn = [F.min_by(F.struct("rep", "low"), F.struct(F.xxhash64("rep", "band", F.lit(k)), "rep")) for k in range(SPOKESMEN)]
-            members = placed.groupBy("band", "part").agg(F.array_distinct(F.array(*drawn)).alias("members"))
-            placed = members.select("band", "part", F.inline("members"))
-        placed = checkpoint(placed)
-        several = placed.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p < q")
-        rest = placed.join(several, "band", "left_semi")
-        x = rest.select("band", F.col("part").alias("pa"), F.col("rep").alias("a"), F.col("low").alias("la"))
-        y = rest.select("band", F.col("part").alias("pb"), F.col("rep").alias("b"), F.col("low").alias("lb"))
-        across = checkpoint(
-            x.join(y, (x.band == y.band) & (x.a < y.b) & (x.pa != y.pb) & (_estimate("la", "lb") >= least))
-            .select("a", "b")
-            .distinct()
-            .join(tested, ["a", "b"], "left_anti")
-        )
-        tested = tested.union(across)
-        links = checkpoint(links.union(_linked(across, docs, shingle_words, percent)))
-        if not everyone:
-            groups = connected_components(links, "a", "b")
+    first = F.min(F.struct("doc_id", "n_shingles", "bands", "low")).alias("first")
+    folded = real.groupBy("set_a", "set_b").agg(first)
+    sets = checkpoint(folded.select("set_a", "set_b", F.col("first.doc_id").alias("rep"), "first.n_shingles", "first.bands", "first.low"))
+    banded = _with_tiles(sets.select("rep", "low", F.explode("bands").alias("band")), "band", F.lit(1), MOST_MEMBERS)
+    buckets = _meet(banded, "band", "rep", 1 + sets.count() * BANDS // MOST_MEMBERS)
+    candidates = connected_components(buckets.applyInArrow(_tie_buckets(percent), "a long, b long"), "a", "b")
+
+    smallest = candidates.select(F.col("component").alias("node"), "component").distinct()
+    sizes = sets.groupBy(F.col("rep").alias("node")).agg(F.sum("n_shingles").alias("n"))
+    members = candidates.union(smallest).join(sizes, "node").withColumnRenamed("node", "doc_id")
+    members = store_new(_with_tiles(members, "component", F.col("n"), MOST_SHINGLES), "candidates")
+    packs = 1 + (members.agg(F.sum("n")).first()[0] or 0) // MOST_SHINGLES
+    texts = join_lookup(docs, members.drop("n"), "doc_id", "inner", BROADCAST_IDS).select("doc_id", "component", "tiles", "text")
+    full = texts.mapInArrow(_full_sets(shingle_words), "doc_id long, component long, tiles int, shingles array<long>")
+    links = checkpoint(_meet(full, "component", "doc_id", packs).applyInArrow(_tie_sets(percent), "a long, b long"))
 
     # An id on several rows ties their sets together.
     reps = sets.select("set_a", "set_b", "rep")

@@ -18,7 +18,11 @@ ODD = [None, "", " \t\n", "1234 !!", "ΑΣ Σ", "中文 テスト", "x" * 5000,
 TEXTS = "doc_id long, text string"
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("members, shingles", [(50_000, 1 << 20), (4, 150)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, members, shingles):
+    """Also with buckets and groups that have to be dealt into tiles."""
+    monkeypatch.setattr(near_duplicates, "MOST_MEMBERS", members)
+    monkeypatch.setattr(near_duplicates, "MOST_SHINGLES", shingles)
     random.seed(5)
     words = [f"w{k}" for k in range(400)]
     texts = list(ODD)
