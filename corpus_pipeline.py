@@ -22,13 +22,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Drop texts in no language that the corpus has labels for; set ``lang`` to the language found."""
     found = language_id.identify(docs, language_id.learn(docs))
     kept = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE))
-    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return kept.withColumn("lang", F.col("lang_pred")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the classifier trained on the labels table takes for toxic."""
     model = toxicity.learn(docs, table(spark, tables_dir, "labels"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < LEAST_TOXICITY).select(docs.columns)
+    return toxicity.score(docs, model).where(F.col("toxicity") < LEAST_TOXICITY).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -99,4 +99,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item; rows with a null id stay."""
     leaks = checkpoint(contaminated(docs, benchmark).select("doc_id").distinct())
-    return docs.join(_small(leaks), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(_small(leaks), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.wordhash import mix, random_odd, row_sums, slices
-from ledgerlens.session import new_output_path
+from ledgerlens.llm.wordhash import mix, random_odd, row_sums, slices, with_answers
+from ledgerlens.session import new_output_path, store_new
 
-# Slots of the filter, which also bound what is gathered on the driver.
-SLOTS = 1 << 20
+# Slots of the filter for each trigram of the language that has most of them.
+SLOTS_PER_GRAM = 8
 PROBES = 3
+# A trigram that makes up less than this share of a language's text is left out, so a language has 2**20 at most.
+LEAST_FREQUENCY = 2.0**-20
 # A trigram belongs to a language if it is at least this common there, against the language that uses it most.
 LEAST_SHARE = 0.25
 UNKNOWN = "und"
@@ -53,8 +55,9 @@ def trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams, np.searchsorted(middle, ends), np.diff(np.searchsorted(middle, ends))
 
 
-def _slots(grams: np.ndarray, probe: int) -> np.ndarray:
-    return (mix(grams * _SEEDS[probe]) & np.uint64(SLOTS - 1)).astype(np.int64)
+def _slots(grams: np.ndarray, probe: int, slots: int) -> np.ndarray:
+    """Slot of each trigram in a filter of ``slots``, a power of two."""
+    return (mix(grams * _SEEDS[probe]) & np.uint64(slots - 1)).astype(np.int64)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +106,7 @@ class LanguageFilter:
         if not self.languages:
             return [UNKNOWN] * len(column), np.zeros(len(column))
         shares = np.zeros((len(self.languages), len(column)))
-        slots = [_slots(grams, k) for k in range(PROBES)]
+        slots = [_slots(grams, k, len(self.masks)) for k in range(PROBES)]
         for word in range(self.masks.shape[1]):
             held = self.masks[slots[0], word]
             for at in slots[1:]:
@@ -120,7 +123,8 @@ class LanguageFilter:
 def learn(docs: DataFrame) -> LanguageFilter:
     """Build the filter from the columns ``text`` and ``lang`` of all rows that have both.
 
-    Counts cover every row; the driver gets at most ``SLOTS`` slots.
+    Counts cover every row. The filter grows with the number of trigrams of the richest
+    language, so that texts rarely match by chance; it has 2**23 slots at most.
     """
     labelled = docs.where("lang is not null and text is not null").select("text", "lang")
     counts = labelled.mapInArrow(_counts, "lang string, gram long, n long").groupBy("gram", "lang").agg(F.sum("n").alias("n"))
@@ -130,34 +134,37 @@ def learn(docs: DataFrame) -> LanguageFilter:
     totals = sorted(((r.n, r.lang) for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()), key=lambda t: (-t[0], t[1]))
     languages = [lang for _, lang in totals]
     words = max(1, -(-len(languages) // 64))
-    masks = np.zeros((SLOTS, words), np.uint64)
     if not languages:
-        return LanguageFilter([], masks, np.zeros(0))
+        return LanguageFilter([], np.zeros((1, words), np.uint64), np.zeros(0))
     known = docs.sparkSession.createDataFrame(
         [(lang, k // 64, (1 << k % 64) - (1 << 64 if k % 64 == 63 else 0), n) for k, (n, lang) in enumerate(totals)],
         "lang string, word int, bit long, total long",
     )
     shares = counts.join(F.broadcast(known), "lang").withColumn("share", F.col("n") / F.col("total"))
+    shares = shares.where(F.col("share") >= LEAST_FREQUENCY)
     most = shares.groupBy("gram").agg(F.max("share").alias("most"))
     typical = shares.join(most, "gram").where(F.col("share") >= LEAST_SHARE * F.col("most"))
+    typical = store_new(typical.select("gram", "word", "bit"), "typical-trigrams")
+    richest = typical.groupBy("word", "bit").count().agg(F.max("count")).first()[0] or 1
+    size = 1 << (SLOTS_PER_GRAM * richest - 1).bit_length()
+    masks = np.zeros((size, words), np.uint64)
 
     def to_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = batch.column("gram").to_numpy(zero_copy_only=False).view(np.uint64)
-            slots = np.concatenate([_slots(grams, k) for k in range(PROBES)])
+            slots = np.concatenate([_slots(grams, k, size) for k in range(PROBES)])
             repeat = lambda name: pa.array(np.tile(batch.column(name).to_numpy(zero_copy_only=False), PROBES))
             yield pa.RecordBatch.from_arrays([pa.array(slots), repeat("word"), repeat("bit")], names=["slot", "word", "bit"])
 
     filled = (
-        typical.select("gram", "word", "bit")
-        .mapInArrow(to_slots, "slot long, word int, bit long")
+        typical.mapInArrow(to_slots, "slot long, word int, bit long")
         .groupBy("slot", "word")
         .agg(F.bit_or("bit").alias("bits"))
         .toPandas()
     )
     masks[filled["slot"].to_numpy(), filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     fill = [np.mean(masks[:, k // 64] >> np.uint64(k % 64) & np.uint64(1)) for k in range(len(languages))]
-    return LanguageFilter(languages, masks, np.minimum(np.array(fill) ** PROBES, 0.99))
+    return LanguageFilter(languages, masks, np.array(fill) ** PROBES)
 
 
 def identify(docs: DataFrame, model: LanguageFilter, text: str = "text") -> DataFrame:
@@ -169,16 +176,4 @@ def identify(docs: DataFrame, model: LanguageFilter, text: str = "text") -> Data
     language with more training text.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    others = docs.drop("lang_pred", "lang_score")
-    place = others.columns.index(text)
-    schema = others.withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0)}).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, place):
-                langs, score = sent.value.predict(batch.column(place))
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(langs, pa.string()), pa.array(score)], names=schema.names
-                )
-
-    return others.mapInArrow(run, schema)
+    return with_answers(docs, text, lambda column: sent.value.predict(column), "lang_pred string, lang_score double")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.wordhash import Words, mix, row_sums, slices
+from ledgerlens.llm.wordhash import Words, mix, row_sums, slices, with_answers
 from ledgerlens.session import new_output_path
 
 # Labelled texts that the model is fitted on at most, drawn by a hash of the id.
@@ -203,15 +203,4 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     Null and empty texts get the score of a text in which no voter speaks up.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    others = docs.drop("toxicity")
-    place = others.columns.index(text)
-    schema = others.withColumn("toxicity", F.lit(0.0)).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in slices(whole, place):
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(sent.value.score(batch.column(place)))], names=schema.names
-                )
-
-    return others.mapInArrow(run, schema)
+    return with_answers(docs, text, lambda column: [sent.value.score(column)], "toxicity double")

@@ -8,10 +8,14 @@ whole batch, so no Python string is made and the cost per byte is constant.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SEGMENT_BYTES = 1 << 20
 
@@ -164,3 +168,28 @@ def slices(batch: pa.RecordBatch, text: str | int, most: int = 1 << 20) -> Itera
         yield batch.slice(at, to - at)
         at = to
     release_memory()
+
+
+def with_answers(docs: DataFrame, text: str, answer: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
+    """Add the columns of ``schema`` that ``answer`` gives for the texts; existing ones of these names are replaced.
+
+    Only the texts go to Python and only the answers come back, so wide rows cost no memory there.
+    """
+    fields = StructType.fromDDL(schema)
+    kinds = to_arrow_schema(fields)
+
+    def run(column: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.struct(kinds))]
+        for batch in slices(pa.RecordBatch.from_arrays([column], names=["text"]), "text"):
+            found = [pa.array(x, kind.type) for x, kind in zip(answer(batch.column("text")), kinds)]
+            parts.append(pa.StructArray.from_arrays(found, fields=list(kinds)))
+        return pa.concat_arrays(parts)
+
+    others = [c for c in docs.columns if c not in fields.names]
+    place = "_answers"
+    while place in others:
+        place += "_"
+    # Taken for deterministic, it would run once more for each filter on its answers.
+    asked = F.arrow_udf(run, fields).asNondeterministic()
+    found = docs.withColumn(place, asked(F.col(f"`{text}`")))
+    return found.select(*[F.col(f"`{c}`") for c in others], *[F.col(place)[c].alias(c) for c in fields.names])
