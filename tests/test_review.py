@@ -27,6 +27,24 @@ def test_equal_payments_a_week_apart_form_one_run(spark):
     assert tuple(run) == ("B", "S", 5.0, dt.date(2020, 1, 1), dt.date(2020, 1, 12), 3, 1, 10.0)
 
 
+def test_small_payments_within_a_week_count_together(spark):
+    rows = [("B", "S", 20_000.0, dt.datetime(2020, 1, d), f"t{d}") for d in (1, 5, 9)] + [("B", "S", 90_000.0, dt.datetime(2020, 1, 2), "big")]
+    df = spark.createDataFrame(rows, "entity_norm string, supplier_norm string, amount double, date timestamp_ntz, transaction_id string")
+    got = sorted(tuple(r)[2:] for r in review.find_split_payments(df).collect())
+    assert got == [(dt.date(2020, 1, a), dt.date(2020, 1, b), 2, 2, 40_000.0) for a, b in ((1, 5), (5, 9))]
+
+
+def test_audit_sample_stands_for_all_spend(spark):
+    amounts = [0.01, 500.0, 3.0, 40.0, 7.25] * 20
+    rows = [(k, "B", "S", dt.datetime(2020, 1, 1), x) for k, x in enumerate(amounts)]
+    df = spark.createDataFrame(rows, "record_id long, entity_norm string, supplier_norm string, date timestamp_ntz, amount double")
+    got = review.monetary_unit_sample(df.repartition(7), points=50).toPandas()
+    assert got["record_id"].is_unique and got["n_hits"].sum() == 50
+    assert abs(got["represented_spend"].sum() - sum(amounts)) < 1e-6
+    assert set(range(1, 100, 5)) <= set(got["record_id"])  # longer than a step
+    assert review.monetary_unit_sample(df.limit(0)).isEmpty()
+
+
 def test_order_is_stable_only_if_all_variants_rank_alike(spark):
     flagged = {("a", "1"): (1, 2), ("a", "2"): (0, 3), ("b", "1"): (1, 1), ("b", "2"): (1, 2)}
     rows = [(c, v, p, k < n) for (c, v), ns in flagged.items() for p, n in zip("xy", ns) for k in range(4)]
