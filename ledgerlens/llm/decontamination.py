@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint
 
-# Word positions that a seed reads: five in each, around different gaps.
-MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 6))
+# Word positions that a seed reads, by the length from which items use it. However the replaced
+# words that LEAST_SHARE allows are placed, one seed of an item stays whole (tried for up to 25 words).
+MASKS = {
+    3: ((0, 1, 2),),
+    4: ((0, 1, 2, 3), (0, 2, 3, 4), (0, 1, 3, 4), (0, 1, 2, 4)),
+    16: ((0, 1, 2, 3, 5), (0, 1, 3, 4, 6)),
+}
+# Items of fewer words are everyday phrases, which count only where they are the whole text.
+LEAST_WORDS = min(MASKS)
 # Share of an item's words that must stand in the text, in order and in place.
 LEAST_SHARE = 0.8
 # A part of an item counts as well if it has so many matches, less four for each replaced word.
@@ -28,16 +35,26 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row for each window and mask: ``kept`` columns, ``at`` and ``seed``."""
-    spans = [max(mask) + 1 for mask in MASKS]
-    starts = F.explode(F.sequence(F.lit(0), F.size("words") - min(spans)))
-    at = rows.where(F.size("words") >= min(spans)).select(*kept, "words", starts.alias("at"))
-    hashes = [
-        F.when(F.col("at") + span <= F.size("words"), F.xxhash64(F.lit(k), *[F.get("words", F.col("at") + i) for i in mask]))
-        for k, (mask, span) in enumerate(zip(MASKS, spans))
-    ]
-    return at.select(*kept, "at", F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
+def _length_class(words: str) -> Column:
+    """The key of ``MASKS`` that items of this length use, or 0 below all of them."""
+    return F.greatest(*[F.when(F.size(words) >= least, least).otherwise(0) for least in (0, *MASKS)])
+
+
+def _seeds(rows: DataFrame, classes: list[int], *kept: str, own: bool = False) -> DataFrame:
+    """One row for each window and mask of the length ``classes``: ``kept`` columns, ``at`` and ``seed``.
+
+    With ``own``, rows use only the masks of their own length.
+    """
+    words, at = F.col("words"), F.col("at")
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - LEAST_WORDS, F.lit(0))))
+    windows = rows.where(F.size("words") > 0).select(*kept, "words", _length_class("words").alias("class"), starts.alias("at"))
+    hashes = [F.when(F.col("class") == 0, F.xxhash64(F.lit(0), words))]
+    for least in classes:
+        for k, mask in enumerate(MASKS.get(least, ())):
+            fits = at + max(mask) < F.size("words")
+            seed = F.xxhash64(F.lit(least), F.lit(k), *[F.get("words", at + i) for i in mask])
+            hashes.append(F.when(fits & (F.col("class") == least) if own else fits, seed))
+    return windows.select(*kept, "at", F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -54,16 +71,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     80 % of the item's words match along one alignment, or if a part of it does
     over at least 13 words.
 
-    Rows with a null id or text, and texts and items of fewer than six words,
-    take no part. An id on several rows stands for all its texts.
+    Items of three or four words must stand in the text without a replaced word;
+    those of one or two count only where they are the whole text. Rows with a null
+    id, or without any word, take no part. An id on several rows stands for all its
+    texts.
     """
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", _words("text").alias("words"))
     items = benchmark.where("item_id is not null and text is not null").select("item_id", _words("text").alias("item"))
     items = checkpoint(items.distinct())
-    known = _seeds(items.withColumnRenamed("item", "words"), "item_id")
+    classes = sorted(r[0] for r in items.select(_length_class("item")).distinct().collect())
+    known = _seeds(items.withColumnRenamed("item", "words"), classes, "item_id", own=True)
     known = checkpoint(known.select("seed", "item_id", F.col("at").alias("item_at")))
     hits = checkpoint(
-        _seeds(texts, "doc_id")
+        _seeds(texts, classes, "doc_id")
         .join(_small(known), "seed")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
         .distinct()

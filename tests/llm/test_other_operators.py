@@ -1,6 +1,7 @@
 """Neighbours, preference pairs, URL filters and components, against plain computations."""
 
 import random
+from urllib.parse import urljoin
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -55,6 +56,36 @@ def test_aliases_share_a_block_unless_one_is_allowed(spark):
     assert got[0][1] == "block" and got[2] == got[3] == (None, "allow")
 
 
+def test_link_targets_are_read_as_browsers_do(spark):
+    base = "https://a.org/d/e/page?q=1"
+    targets = ["x", "./x", "../x", "../../../x?y=../z", "/x/./y/..", "//b.org/x", "?p=2", "HTTP://c.org", "x/", "..", "../x#part"]
+    df = spark.createDataFrame([(t, urljoin(base, t)) for t in targets], "target string, want string")
+    got = df.select("target", url_filters.absolute(F.col("target"), F.lit(base)).alias("got"), "want").collect()
+    same = lambda url: url.replace("HTTP", "http")
+    assert {r.target: same(r.got) for r in got} == {r.target: same(r.want) for r in got}
+    none = spark.createDataFrame([("",), ("#top",), ("mailto:a@b.org",), ("javascript:void(0)",)], "target string")
+    assert none.where(url_filters.absolute(F.col("target"), F.lit(base)).isNotNull()).count() == 0
+
+
+def test_links_in_pages_are_found_in_any_spelling(spark):
+    # made-up pages
+    html = [
+        "<link rel='canonical' href='https://b.org/1'>",
+        '<LINK HREF="/2?a=1&amp;b=2" data-x REL=CANONICAL>',
+        '<meta content="0; URL=\'../3/\'" http-equiv="Refresh">',
+        "<link rel=stylesheet href=canonical.css><a href=/no>refresh</a>",
+        None,
+    ]
+    pages = spark.createDataFrame([(f"https://a.org/p/{k}", h) for k, h in enumerate(html)] + [(None, html[0]), ("x", html[0])], "url string, html string")
+    got = {(r.a, r.b) for r in url_filters.page_links(pages).collect()}
+    assert got == {
+        ("https://a.org/p/0", "https://b.org/1"),
+        ("https://a.org/p/1", "https://a.org/2?a=1&b=2"),
+        ("https://a.org/p/2", "https://a.org/3/"),
+        ("https://a.org/3/", "https://a.org/3"),
+    }
+
+
 def test_components_match_a_plain_search(spark):
     random.seed(8)
     edges = [(random.randrange(300), random.randrange(300)) for _ in range(170)] + [(400, k) for k in range(401, 480)] + [(k, k + 1) for k in range(600, 640)]

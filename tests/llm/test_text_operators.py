@@ -143,6 +143,34 @@ def test_replaced_words_do_not_hide_a_benchmark_item(spark):
     assert decontamination.contaminated(df, bench.limit(0)).count() == 0
 
 
+def test_leaks_match_a_comparison_at_every_place(spark):
+    """Items of any length, with as many words replaced as may be, are found and no others."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=3))
+    items = {n: [word() for _ in range(n)] for n in range(1, 24)}
+    texts = {}
+    for n, item in items.items():
+        for extra in range(3):
+            for _ in range(6):
+                copy = list(item)
+                for k in rng.sample(range(n), min(n, n // 5 + extra)):
+                    copy[k] = word()
+                texts[len(texts)] = [word() for _ in range(rng.randrange(9))] + copy + [word() for _ in range(rng.randrange(4))]
+        texts[len(texts)] = list(item)
+
+    def holds(text, item):
+        if len(item) < 3:
+            return text == item
+        places = range(len(text) - len(item) + 1)
+        return any(sum(a == b for a, b in zip(text[at:], item)) >= 0.8 * len(item) for at in places)
+
+    want = {(d, n) for d, text in texts.items() for n, item in items.items() if holds(text, item)}
+    df = spark.createDataFrame([(d, ", ".join(t)) for d, t in texts.items()] + [(-1, ""), (-2, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(i).upper()) for n, i in items.items()] + [(0, "?")], "item_id long, text string")
+    got = decontamination.contaminated(df, bench).where(F.col("share") >= 0.8).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want
+
+
 def test_languages_of_held_out_texts(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     late = F.col("doc_id") % 4 == 0
