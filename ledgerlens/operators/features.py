@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.config import FEATURES
-from ledgerlens.operators.ordering import exact_quantile_value
+from ledgerlens.operators.ordering import exact_quantile_value, sequence_within
 from ledgerlens.schema import SPEND
-from ledgerlens.session import scalar_row
+from ledgerlens.session import checkpoint, scalar_row
 
 
 def impute_features(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -67,3 +67,61 @@ def baseline_rows(features_df: DataFrame, panel: DataFrame) -> DataFrame:
     """Feature rows of the baseline (pre-covid) period."""
     pre = panel.where((F.col("record_type") == SPEND) & (F.col("period") == "pre_covid")).select("record_id")
     return features_df.join(pre, "record_id", "left_semi")
+
+
+def feature_drift(
+    features_df: DataFrame, panel: DataFrame, features: Sequence[str], baseline: str = "pre_covid"
+) -> DataFrame:
+    """How far each feature's values of a month lie from those of the ``baseline`` period.
+
+    One row per ``year_month`` and ``feature``: the month's rows ``n``, ``mean``,
+    ``baseline_mean`` and ``distance``, the largest difference between the shares
+    of the month's and of the baseline's rows that are at most some value (0: alike,
+    1: apart). Without baseline rows the last two are null.
+
+    Rows are first counted by value, so a value that most rows share costs no more
+    than any other; running counts then come from range-sorted values.
+    """
+    about = panel.where(F.col("record_type") == SPEND).select(
+        "record_id", "year_month", F.coalesce(F.col("period") == baseline, F.lit(False)).alias("early")
+    )
+    rows = features_df.select("record_id", *features).join(about, "record_id")
+    counts = (
+        rows.unpivot(["year_month", "early"], list(features), "feature", "value")
+        .groupBy("feature", "value", "year_month")
+        .agg(F.count("*").alias("n"), F.count_if("early").alias("early"), F.sum("value").alias("total"), F.sum(F.when(F.col("early"), F.col("value"))).alias("early_total"))
+    )
+    counts = checkpoint(counts)
+    months = counts.groupBy("feature", "year_month").agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean"))
+    base = counts.groupBy("feature").agg(
+        F.sum("early").alias("n_early"), F.try_divide(F.sum("early_total"), F.sum("early")).alias("baseline_mean")
+    )
+    known = counts.where("value is not null")
+    by_value = known.groupBy("feature", "value").agg(F.sum("early").alias("early"))
+    by_value = sequence_within(by_value, ["feature"], ["value"], count_before={"early_before": F.col("early")})
+    steps = sequence_within(
+        known.select("feature", "value", "year_month", "n"), ["feature", "year_month"], ["value"], count_before={"before": F.col("n")}
+    ).select("feature", "value", "year_month", "n", "before")
+    # Between two values of the month only the baseline's share grows, so the largest
+    # difference lies at one of the month's values or just before it.
+    sizes = months.select("feature", "year_month", F.col("n").alias("size")).join(F.broadcast(base), "feature")
+    apart = lambda mine, early: F.abs(mine / F.col("size") - F.try_divide(early, F.col("n_early")))
+    distances = (
+        steps.join(by_value.select("feature", "value", "early", "early_before"), ["feature", "value"])
+        .join(F.broadcast(sizes), ["feature", "year_month"])
+        .select(
+            "feature",
+            "year_month",
+            F.greatest(
+                apart(F.col("before"), F.col("early_before")),
+                apart(F.col("before") + F.col("n"), F.col("early_before") + F.col("early")),
+            ).alias("distance"),
+        )
+        .groupBy("feature", "year_month")
+        .agg(F.max("distance").alias("distance"))
+    )
+    return (
+        months.join(F.broadcast(base), "feature")
+        .join(distances, ["feature", "year_month"], "left")
+        .select("year_month", "feature", "n", "mean", "baseline_mean", "distance")
+    )

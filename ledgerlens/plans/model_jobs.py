@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.config import FEATURES
 from ledgerlens.functions.numeric import seeded_uniform
 from ledgerlens.operators import detectors, stats
+from ledgerlens.operators.features import feature_drift
 from ledgerlens.plans.rules_jobs import with_rules
 from ledgerlens.plans.panel_sql import with_panel
 from ledgerlens.plans.study import Study
@@ -24,6 +25,16 @@ def run_standardise_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Study.of(spark, tables_dir).standardised()
 
 
+# The month of the year is the same for all rows of a month.
+DRIFTING = tuple(c for c in FEATURES if c != "month")
+
+
+def run_feature_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the model's inputs have moved from those it was fitted on, to tell when to fit it again."""
+    s = Study.of(spark, tables_dir)
+    return feature_drift(s.features(), s.panel(), DRIFTING)
+
+
 def run_new_supplier_amount_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detectors.new_supplier_amount_baseline(Study.of(spark, tables_dir).panel())
 
@@ -114,6 +125,23 @@ SELECT record_id, """
     + " FROM feats, mom"
 )
 
+FEATURE_DRIFT_BY_MONTH_SQL = with_panel(
+    _FEATURES_SQL
+    + f""", wide AS (SELECT year_month, period = 'pre_covid' AS early, {", ".join(f"feats.{c}" for c in DRIFTING)}
+  FROM feats JOIN spend USING (record_id)),
+long AS (SELECT * FROM wide UNPIVOT (value FOR feature IN ({", ".join(DRIFTING)}))),
+marks AS (SELECT feature, value, CAST(count(*) FILTER (early) AS DOUBLE) AS early FROM long GROUP BY ALL),
+counts AS (SELECT feature, value, year_month, count(*) AS n FROM long GROUP BY ALL),
+grid AS (SELECT feature, value, early, year_month, coalesce(n, 0) AS n
+  FROM marks CROSS JOIN (SELECT DISTINCT year_month FROM long) LEFT JOIN counts USING (feature, value, year_month)),
+apart AS (SELECT feature, year_month, abs(sum(n) OVER upto / sum(n) OVER whole - sum(early) OVER upto / nullif(sum(early) OVER whole, 0)) AS d
+  FROM grid WINDOW whole AS (PARTITION BY feature, year_month), upto AS (PARTITION BY feature, year_month ORDER BY value)),
+means AS (SELECT year_month, feature, count(*) AS n, avg(value) AS mean FROM long GROUP BY ALL),
+early_means AS (SELECT feature, avg(value) FILTER (early) AS baseline_mean FROM long GROUP BY ALL)
+SELECT year_month, feature, n, mean, baseline_mean, distance
+FROM means JOIN early_means USING (feature) JOIN (SELECT feature, year_month, max(d) AS distance FROM apart GROUP BY ALL) USING (feature, year_month)"""
+)
+
 _BASELINE_SQL = """, sc AS (SELECT record_id, CASE WHEN is_new_supplier THEN coalesce(amount_zscore_category, 0.0) ELSE -1e6 END AS anomaly_score FROM spend),
 cutp AS (SELECT quantile_cont(anomaly_score, 0.98) AS c FROM sc),
 bflag AS (SELECT record_id, anomaly_score, coalesce(CASE WHEN (SELECT c FROM cutp) = -1e6 THEN anomaly_score > (SELECT c FROM cutp)
