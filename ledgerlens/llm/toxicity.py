@@ -22,6 +22,7 @@ from ledgerlens.session import new_output_path
 
 # Labelled texts that the model is fitted on at most, drawn by a hash of the id.
 FIT_ROWS = 20_000
+# Words and patterns that vote at most.
 VOTERS = 512
 # Standard errors by which a voter must be more common in toxic texts; chance words stay below.
 LEAST_EVIDENCE = 4.0
@@ -147,7 +148,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     At most ``FIT_ROWS`` labelled rows are used, so the driver gets a bounded
-    table of votes. An id with both labels counts as toxic. Without any toxic or
+    table of votes. The ``VOTERS`` words and patterns with the strongest evidence vote;
+    weaker ones are left out. An id with both labels counts as toxic. Without any toxic or
     any clean text, every score is the share of toxic labels.
     """
     marked = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
