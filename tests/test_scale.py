@@ -1,5 +1,8 @@
 """Steps whose cost has to follow the data: what is sent, parsed and held at a time."""
 
+import datetime as dt
+
+from ledgerlens.operators import loaders, panel
 from ledgerlens.session import join_lookup
 
 
@@ -11,3 +14,14 @@ def test_large_lookups_are_not_sent_whole(spark):
     rows = spark.range(10)
     assert "strategy=broadcast" in optimized(join_lookup(rows, spark.range(1_000), "id"))
     assert "strategy=broadcast" not in optimized(join_lookup(rows, spark.range(200_000), "id"))
+
+
+def test_filters_do_not_parse_again(spark):
+    names = ["_dataset_source", "entity", "date", "expense_type", "expense_area", "supplier", "transaction_number", "amount"]
+    # Made up for the test.
+    raw = spark.createDataFrame([("s", "e", "01/02/2021", "t", "a", " Acme Ltd\t", "1", "£1,000.50")], ", ".join(f"{c} string" for c in names))
+    cleaned = panel.filter_study_window(loaders.load_spend(raw), dt.date(2019, 1, 1), dt.date(2024, 12, 31))
+    cleaned = panel.assign_period(panel.filter_plausible_amounts(cleaned, 5e7, 2e9))
+    filters = [line for line in optimized(cleaned).splitlines() if "Filter" in line]
+    assert filters and not [line for line in filters if "gettimestamp" in line or "translate" in line]
+    assert [tuple(r) for r in cleaned.select("supplier", "amount", "period").collect()] == [("ACME LTD", 1000.5, "covid")]
