@@ -1,7 +1,11 @@
 """Steps whose cost has to follow the data: what is sent, parsed and held at a time."""
 
 import datetime as dt
+import tracemalloc
 
+import numpy as np
+
+from ledgerlens.functions import trees
 from ledgerlens.operators import loaders, panel
 from ledgerlens.session import join_lookup
 
@@ -25,3 +29,29 @@ def test_filters_do_not_parse_again(spark):
     filters = [line for line in optimized(cleaned).splitlines() if "Filter" in line]
     assert filters and not [line for line in filters if "gettimestamp" in line or "translate" in line]
     assert [tuple(r) for r in cleaned.select("supplier", "amount", "period").collect()] == [("ACME LTD", 1000.5, "covid")]
+
+
+def test_path_lengths_follow_each_tree_in_little_memory():
+    rng = np.random.default_rng(5)
+    n_trees, depth = 100, 6
+    x = rng.integers(0, 20, (10_000, 4)).astype(float)
+    x[3, 1] = np.nan
+    grown = [trees.grow_tree(rng.integers(0, 20, (64, 4)).astype(float), rng, depth) for _ in range(n_trees)]
+    width = max(len(t[0]) for t in grown)
+    feature, threshold, left, right, _, value = (
+        np.array([np.pad(t[i], (0, width - len(t[i])), constant_values=-1) for t in grown]) for i in range(6)
+    )
+    tracemalloc.start()
+    got = trees.path_lengths(x, feature, threshold, left, right, value, depth)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * 8 * len(x) * n_trees
+
+    def walk(row, t):
+        node = 0
+        while feature[t, node] >= 0:
+            node = (left if row[feature[t, node]] <= threshold[t, node] else right)[t, node]
+        return value[t, node]
+
+    for i in range(20):
+        assert np.isclose(got[i], np.mean([walk(x[i], t) for t in range(n_trees)]), rtol=1e-12)
