@@ -38,7 +38,11 @@ from ledgerlens.operators.panel import (
     normalise_names,
 )
 from ledgerlens.schema import COMMON_SCHEMA, SPEND
+from ledgerlens.session import store_new
 
+# Size of the files that a micro-batch takes in, unless their number is given. Each batch
+# writes the whole state again, so their number has to follow the amount of data, not of files.
+BATCH_BYTES = 1 << 30
 MONTHLY_SCHEMA = "source string, year_month string, n_transactions long, total_spend double, n_new_supplier_txns long"
 
 
@@ -48,18 +52,24 @@ def raw_schema(spark: SparkSession, path: str) -> T.StructType:
     return spark.read.parquet(path).schema
 
 
+def read_files(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """Stream of the Parquet files under ``path``, ``max_files`` of them or ``BATCH_BYTES`` at a time."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files is None else ("maxFilesPerTrigger", max_files)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
+
+
 def stream_spend_ingest(
     spark: SparkSession,
     source_path: str,
     table_path: str,
     checkpoint_path: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     schema: T.StructType | None = None,
 ) -> DataFrame:
     """Stream every raw file under ``source_path`` into common rows at
     ``table_path`` until no file is left, then return the table."""
     schema = schema or raw_schema(spark, source_path)
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
+    raw = read_files(spark, source_path, schema, max_files_per_trigger)
     query = (
         loaders.load_spend(raw)
         .writeStream.format("parquet")
@@ -108,7 +118,7 @@ class MonthlySpendState:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = clean_spend(batch, self.cfg)
+        rows = store_new(clean_spend(batch, self.cfg), "arrived-payments")  # parsed once, not for every step
         keys = ["source", "year_month"]
         rows.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n_transactions"), F.sum("amount").alias("total_spend")
@@ -171,14 +181,13 @@ def stream_monthly_spend(
     state_root: str,
     checkpoint_path: str,
     cfg: StudyConfig = DEFAULT,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream both spend layouts into the monthly table under ``state_root``
     until no file is left, then return its newest version."""
-    full = spark.readStream.schema(raw_schema(spark, full_layout_path)).option(
-        "maxFilesPerTrigger", max_files_per_trigger).parquet(full_layout_path)
-    short = spark.readStream.schema(raw_schema(spark, short_layout_path)).option(
-        "maxFilesPerTrigger", max_files_per_trigger).parquet(short_layout_path)
+    full, short = (
+        read_files(spark, path, raw_schema(spark, path), max_files_per_trigger) for path in (full_layout_path, short_layout_path)
+    )
     common = loaders.load_spend(full).unionByName(loaders.load_short_spend(short))
     state = MonthlySpendState(state_root, cfg)
     query = (

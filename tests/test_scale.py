@@ -4,10 +4,12 @@ import datetime as dt
 import tracemalloc
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerlens.functions import trees
 from ledgerlens.operators import loaders, panel
 from ledgerlens.session import join_lookup
+from ledgerlens.streaming import spend_stream
 
 
 def optimized(df):
@@ -55,3 +57,14 @@ def test_path_lengths_follow_each_tree_in_little_memory():
 
     for i in range(20):
         assert np.isclose(got[i], np.mean([walk(x[i], t) for t in range(n_trees)]), rtol=1e-12)
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    for layout in ("full", "short"):
+        columns = ["_dataset_source", "entity", "expense_type", "expense_area", "supplier", "transaction_number"]
+        # Made up for the test.
+        rows = spark.range(6).select(*[F.lit("x").alias(c) for c in columns], F.lit("2021-03-01").alias("date"), F.lit("5").alias("amount"))
+        rows.repartition(3).write.parquet(str(tmp_path / layout))
+    found = spend_stream.stream_monthly_spend(spark, *[str(tmp_path / f) for f in ("full", "short", "state", "progress")])
+    assert [tuple(r) for r in found.collect()] == [("x", "2021-03", 12, 60.0, 2)]
+    assert len(list((tmp_path / "state" / "monthly").glob("v=*"))) == 1
