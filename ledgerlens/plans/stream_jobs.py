@@ -36,22 +36,20 @@ def frozen_scorer(spark: SparkSession, tables_dir: str):
     """The forest, cuts and category statistics of the batch study, frozen."""
     from pyspark.sql import functions as F
 
-    from ledgerlens.operators import forest
     from ledgerlens.operators.detectors import percentile_cut
     from ledgerlens.operators.ordering import exact_quantile_value
     from ledgerlens.operators.panel import group_zscore_stats
-    from ledgerlens.plans.forest_jobs import fit_forest, forest_scores
+    from ledgerlens.plans.forest_jobs import fit_forest, forest_scores, training_cut
     from ledgerlens.plans.study import Study
     from ledgerlens.streaming.score_stream import FrozenScorer
 
     s = Study.of(spark, tables_dir)
     model = fit_forest(s)
     p = s.cfg.flag_percentile
-    train = s.train_features().select("record_id", *s.cfg.features)
     spend = s.spend()
     return FrozenScorer(
         model=model,
-        train_cut=float(percentile_cut(forest.score_rows(train, model), p, "_raw_score")),
+        train_cut=training_cut(s, model),
         flag_cut=float(percentile_cut(forest_scores(s), p, "anomaly_score")),
         category_stats=group_zscore_stats(spend, "log_amount", ["source", "category"], ddof=0).where(
             F.col("_sd").isNotNull()),

@@ -32,7 +32,7 @@ from ledgerlens.operators.panel import (
     normalise_names,
 )
 from ledgerlens.schema import SPEND
-from ledgerlens.session import join_lookup
+from ledgerlens.session import join_lookup, store_new
 
 SCORED_COLUMNS = (
     "source", "entity", "supplier", "supplier_norm", "date", "amount", "category", "period",
@@ -72,7 +72,7 @@ class PaymentScorer:
         df = batch.where(F.col("record_type") == SPEND)
         df = filter_study_window(df, cfg.pre_start, cfg.post_end)
         df = filter_plausible_amounts(df, cfg.spend_cap, cfg.notice_cap)
-        df = assign_period(normalise_names(df), cfg)
+        df = store_new(assign_period(normalise_names(df), cfg), "arrived-payments")
         seq = sequence_within(df, by=PAIR, order=PAIR_ORDER, lag=["date"])
         if batch_id > 0:
             prior = spark.read.parquet(self.history(batch_id - 1))
@@ -105,13 +105,13 @@ class PaymentScorer:
             F.coalesce((F.col("log_amount") - F.col("_mean")) / (F.col("_sd") + F.lit(1e-9)), F.lit(0.0)),
         )
         feature_columns = [c for c in SCORED_COLUMNS if c not in ("anomaly_score", "is_anomaly")]
-        scored = forest.score_rows(feats.select(*feature_columns), self.frozen.model)
+        scored = forest.score_rows(store_new(feats.select(*feature_columns), "payment-features"), self.frozen.model)
         out = scored.withColumn("anomaly_score", F.col("_raw_score") - F.lit(self.frozen.train_cut)).withColumn(
             "is_anomaly", F.col("anomaly_score") >= F.lit(self.frozen.flag_cut)
         ).select(*SCORED_COLUMNS)
         out.write.mode("overwrite").parquet(self.scored(batch_id))
 
-        batch_hist = seq.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_prior"), F.max("date").alias("last_date"))
+        batch_hist = df.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n_prior"), F.max("date").alias("last_date"))
         merged = prior.unionByName(batch_hist).groupBy(*PAIR).agg(
             F.sum("n_prior").alias("n_prior"), F.max("last_date").alias("last_date")
         )
@@ -129,16 +129,15 @@ def stream_score_payments(
     root: str,
     checkpoint_path: str,
     cfg: StudyConfig = DEFAULT,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream both spend layouts through the frozen scorer until no file is
     left; return every scored payment."""
-    from ledgerlens.streaming.spend_stream import raw_schema
+    from ledgerlens.streaming.spend_stream import raw_schema, read_files
 
-    full = spark.readStream.schema(raw_schema(spark, full_layout_path)).option(
-        "maxFilesPerTrigger", max_files_per_trigger).parquet(full_layout_path)
-    short = spark.readStream.schema(raw_schema(spark, short_layout_path)).option(
-        "maxFilesPerTrigger", max_files_per_trigger).parquet(short_layout_path)
+    full, short = (
+        read_files(spark, path, raw_schema(spark, path), max_files_per_trigger) for path in (full_layout_path, short_layout_path)
+    )
     common = loaders.load_spend(full).unionByName(loaders.load_short_spend(short))
     scorer = PaymentScorer(frozen, root, cfg)
     query = (
