@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -253,3 +254,15 @@ def test_word_hashes_do_not_depend_on_batches():
     alone = [wordhash.Words(pa.array([t])).hashes.tolist() for t in texts]
     assert [whole.hashes[a:b].tolist() for a, b in zip(whole.rows, whole.rows[1:])] == alone
     assert alone[0] == alone[5][::-1]
+
+
+def test_common_counts_are_gathered_without_an_object_for_each_value(spark):
+    rows = spark.range(0, 200_000, 1, 4).select(F.xxhash64("id").alias("key"), "id", (F.col("id") + 1).alias("next"))
+    tracemalloc.start()
+    try:
+        keys, ids, after = language_model._gathered(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(keys) == 200_000 and (keys[1:] > keys[:-1]).all() and (after == ids + 1).all()
+    assert peak < 100 * len(keys)
