@@ -54,6 +54,19 @@ def test_far_tiles_are_skipped():
     assert len(neighbours._needed(np.array([20.0]), np.array([29.0]), boxes, 51)) == 10
 
 
+def test_copies_of_a_row_do_not_meet_all_tiles_of_copies():
+    boxes = np.full(10, 5), np.zeros((10, 2)), np.zeros((10, 2))
+    assert len(neighbours._needed(np.zeros(2), np.zeros(2), boxes, 12)) == 3
+
+
+def test_halved_rows_lie_close_together_in_every_feature():
+    x = np.random.default_rng(2).uniform(size=(4096, 2))
+    order = neighbours._halved(x)
+    assert np.array_equal(np.sort(order), np.arange(4096))
+    runs = x[order].reshape(-1, 256, 2)
+    assert np.ptp(runs, axis=1).max() < 0.5
+
+
 def test_agreement_matches_direct_counts(spark):
     rng = np.random.default_rng(3)
     scores = rng.normal(size=(500, 3))
