@@ -46,6 +46,21 @@ def test_nearest_neighbours_over_several_tiles_equals_brute_force(spark, monkeyp
             assert np.allclose(d, brute)
 
 
+def test_neighbours_found_in_several_parts_are_ranked_together(spark, monkeypatch):
+    """Tiles that meet the reference in parts and tiles that meet it at once, in one search."""
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 32)
+    monkeypatch.setattr(neighbours, "MET_TILES", 3)
+    rng = np.random.default_rng(11)
+    pts = np.concatenate([rng.normal(size=(300, 2)), 100 + 40 * np.arange(100)[:, None] + rng.normal(size=(100, 2))])
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "record_id long, a double, b double")
+    got = neighbours.nearest_neighbours(df, df, ["a", "b"], 5, exclude_self=True).toPandas()
+    assert (got.groupby("record_id").size() == 5).all() and got["record_id"].nunique() == 400
+    for k, near in got.groupby("record_id"):
+        apart = np.sqrt(((pts - pts[k]) ** 2).sum(1))
+        apart[k] = np.inf
+        assert set(near["nbr_id"]) == set(np.argsort(apart)[:5])
+
+
 def test_far_tiles_are_skipped():
     """Boxes along a line: only those that can hold one of the nearest rows are needed."""
     starts = np.arange(0, 100, 10.0)[:, None]
