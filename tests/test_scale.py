@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import trees
 from ledgerlens.operators import loaders, panel
+from ledgerlens.operators.ordering import sequence_within
 from ledgerlens.session import join_lookup
 from ledgerlens.streaming import spend_stream
 
@@ -33,6 +34,29 @@ def test_filters_do_not_parse_again(spark):
     assert [tuple(r) for r in cleaned.select("supplier", "amount", "period").collect()] == [("ACME LTD", 1000.5, "covid")]
 
 
+def test_sequences_read_their_sorted_rows_once(spark):
+    n = 30_000  # several batches in a task
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 3 > 0, F.lit("most")).when(F.col("id") % 7 > 0, F.col("id").cast("string")).alias("g"),
+        F.when(F.col("id") % 2 == 0, F.lit(float("nan"))).otherwise(1.0).alias("h"),
+        F.when(F.col("id") % 11 > 0, F.col("id")).alias("v"), "id",
+    )
+    found = sequence_within(rows, ["g", "h"], ["id"], lag=["v"], count_before={"before": F.col("v")})
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("PushedFilters: []" in line for line in scans) <= 1 and "SortMergeJoin" not in plan
+    groups, wanted = {}, {}
+    for r in rows.collect():  # in the order of id
+        groups.setdefault((r.g, str(r.h)), []).append(r)
+    index = 0
+    for key in sorted(groups, key=lambda k: (k[0] is None, k[0] or "", k[1] == "nan")):
+        total, previous = 0, None
+        for pos, r in enumerate(groups[key]):
+            wanted[r.id] = (index, pos, previous, total)
+            index, total, previous = index + 1, total + (r.v or 0), r.v
+    assert {r.id: (r._row_index, r._pos, r._prev_v, r.before) for r in found.collect()} == wanted
+
+
 def test_path_lengths_follow_each_tree_in_little_memory():
     rng = np.random.default_rng(5)
     n_trees, depth = 100, 6
