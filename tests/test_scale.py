@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import trees
-from ledgerlens.operators import loaders, panel
+from ledgerlens.operators import loaders, panel, risk
 from ledgerlens.operators.ordering import sequence_within
 from ledgerlens.session import join_lookup
 from ledgerlens.streaming import spend_stream
@@ -57,6 +57,15 @@ def test_sequences_read_their_sorted_rows_once(spark):
     assert {r.id: (r._row_index, r._pos, r._prev_v, r.before) for r in found.collect()} == wanted
 
 
+def test_ranked_suppliers_are_not_ranked_again_for_their_tiers(spark):
+    signals = spark.range(40).select(
+        F.col("id").cast("string").alias("supplier"), F.lit(5).alias("n_transactions"), *[(F.col("id") / 40).alias(c) for c in risk.SIGNALS]
+    )
+    scored = risk.supplier_risk_score(signals)
+    assert "Range (" not in optimized(scored)
+    assert {r.risk_tier: r["count"] for r in scored.groupBy("risk_tier").count().collect()} == {"Critical": 2, "High": 4, "Medium": 10, "Low": 24}
+
+
 def test_path_lengths_follow_each_tree_in_little_memory():
     rng = np.random.default_rng(5)
     n_trees, depth = 100, 6
